@@ -426,3 +426,15 @@ def holiday_effect_by_service(fact_df: DataFrame, holidays: DataFrame, services:
         F.col("servicio_id").cast("int").alias("servicio_id"), F.col("dias_feriado").cast("bigint"),
         mean_hol.cast("double").alias("mean_feriado"), mean_norm.cast("double").alias("mean_normal"),
         F.when(mean_norm != 0, mean_hol / mean_norm).cast("double").alias("ratio"))
+
+
+def population_long(wide: DataFrame, keys: list[str], year_columns: dict[int, str], sex_col: str = "sexo") -> DataFrame:
+    """Per-sex rows with one column per year -> one row per key and year with
+    the sexes summed; (key, year) pairs with no value at all are dropped."""
+    stacked = wide.unpivot(keys + [sex_col], list(year_columns.values()), "_year_col", "_value")
+    years = F.create_map(*[x for y, c in year_columns.items() for x in (F.lit(c), F.lit(y))])
+    return (
+        stacked.withColumn("anio", years[F.col("_year_col")].cast("int"))
+        .groupBy(*keys, "anio").agg(F.sum("_value").cast("bigint").alias("poblacion"))
+        .where(F.col("poblacion").isNotNull())
+    )

@@ -1,0 +1,4 @@
+WITH f AS (SELECT * FROM ({_trip_classified}) c WHERE rejection_reason IS NULL),
+counts AS (SELECT source_period, pickup_location_id, count(*) AS trips FROM f GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY source_period ORDER BY trips DESC, pickup_location_id) AS INTEGER) AS rank FROM counts)
+SELECT source_period, rank, pickup_location_id, trips FROM ranked WHERE rank <= 10

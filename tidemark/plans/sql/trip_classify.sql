@@ -1,0 +1 @@
+SELECT * FROM ({_trip_classified}) c

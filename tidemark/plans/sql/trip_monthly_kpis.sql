@@ -1,0 +1,6 @@
+WITH f AS (SELECT * FROM ({_trip_classified}) c WHERE rejection_reason IS NULL)
+SELECT source_period, count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20, 2)) AS revenue,
+       CAST(sum(tip_amount) AS DECIMAL(20, 2)) AS tips, avg(CAST(trip_distance_miles AS DOUBLE)) AS avg_distance_miles,
+       avg(CAST(trip_duration_minutes AS DOUBLE)) AS avg_duration_minutes,
+       CASE WHEN sum(fare_amount) <> 0 THEN CAST(sum(tip_amount) AS DOUBLE) / CAST(sum(fare_amount) AS DOUBLE) END AS tip_share
+FROM f GROUP BY 1

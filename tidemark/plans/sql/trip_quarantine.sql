@@ -1,0 +1,3 @@
+SELECT trip_key, rejection_reason, vendor_id, pickup_datetime, dropoff_datetime, trip_distance_miles, fare_amount,
+       total_amount, source_file, source_period, bronze_loaded_at
+FROM ({_trip_classified}) c WHERE rejection_reason IS NOT NULL

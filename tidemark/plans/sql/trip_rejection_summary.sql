@@ -1,0 +1,5 @@
+WITH q AS (SELECT * FROM ({_trip_classified}) c WHERE rejection_reason IS NOT NULL)
+SELECT rejection_reason, count(*) AS rows,
+       round(100.0 * count(*) / (SELECT count(*) FROM q), 3) AS pct_of_rejected,
+       round(100.0 * count(*) / (SELECT count(*) FROM trip_records), 3) AS pct_of_raw
+FROM q GROUP BY 1

@@ -1,0 +1,2 @@
+-- Valid, de-duplicated trips (the run stamp is left out).
+SELECT * EXCLUDE (rejection_reason) FROM ({_trip_classified}) c WHERE rejection_reason IS NULL

@@ -1,0 +1,7 @@
+WITH f AS (SELECT * FROM ({_trip_classified}) c WHERE rejection_reason IS NULL)
+SELECT f.pickup_location_id, CAST(hour(f.pickup_datetime) AS INTEGER) AS hour_of_day,
+       CASE WHEN z."Borough" IS NULL OR z."Borough" IN ('N/A', 'Unknown') THEN 'Desconocido' ELSE z."Borough" END AS borough,
+       CASE WHEN z."Zone" IS NULL OR z."Zone" = 'N/A' THEN 'Desconocido' ELSE z."Zone" END AS zone_name,
+       count(*) AS trips
+FROM f JOIN taxi_zones z ON z."LocationID" = f.pickup_location_id
+GROUP BY 1, 2, 3, 4

@@ -17,10 +17,7 @@ _NULL_MARK = "~"
 def content_key(cols: Sequence[Column | str]) -> Column:
     """32-hex MD5 that is equal exactly when every attribute is equal,
     NULLs included. Only the last attribute may be free text containing '|'."""
-    parts = [
-        F.when(col_of(c).isNull(), F.lit(_NULL_MARK)).otherwise(F.concat(F.lit(":"), col_of(c).cast("string")))
-        for c in cols
-    ]
+    parts = [F.coalesce(F.concat(F.lit(":"), col_of(c).cast("string")), F.lit(_NULL_MARK)) for c in cols]
     return F.md5(F.concat_ws("|", *parts))
 
 

@@ -66,7 +66,8 @@ def refresh_trips(build: TripBuild, mark: dt.datetime | None = None) -> list:
         return []
     changed = build.bronze.where(F.col("_source_period").isin(periods))
     classified = build.store.stage(f"classified_{build.run_at:%Y%m%dT%H%M%S}",
-                                   tr.classify(changed, build.codes, build.zones, build.limits))
+                                   tr.classify(changed, build.codes, build.zones, build.limits,
+                                               stage=build.store.stage))
     silver = tr.silver(classified, build.run_at)
     build.store.replace_periods("silver_trips", silver, "source_period", periods)
     build.store.replace_periods("rejected_trips", tr.quarantine(classified, build.run_at), "source_period", periods)

@@ -67,7 +67,8 @@ class TripBuild:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return self._write("classified", tr.classify(self.bronze, self.codes, self.zones, self.limits))
+        return self._write("classified", tr.classify(self.bronze, self.codes, self.zones, self.limits,
+                                                     stage=self.store.stage))
 
     @cached_property
     def silver(self) -> DataFrame:

@@ -150,12 +150,16 @@ def standardise(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limi
     return std.withColumn("trip_key", content_key(KEY_ATTRIBUTES))
 
 
-def classify(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
+def classify(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits: TripLimits = TripLimits(),
+             stage=None) -> DataFrame:
     """One row per bronze row with its first failing rule, ``duplicate`` included.
 
     Rows with the same (month, key) are equal in every rule input, so a group
     either fails an earlier rule as a whole or is valid; among valid rows the
     newest load keeps one row and every other copy is a ``duplicate``.
+
+    ``stage(name, df)``, when given, materialises the collapsed counts so the
+    expansion reads them once instead of recomputing the classification.
     """
     std = standardise(bronze, trip_codes, zones, limits)
     payload = [c for c in CLASSIFIED_COLUMNS if c not in (
@@ -175,7 +179,9 @@ def classify(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits:
     )
     per_outcome = ranked.select("*", F.explode(outcomes).alias("_o")).select(
         *[c for c in CLASSIFIED_COLUMNS if c != "rejection_reason"],
-        F.col("_o.reason").alias("rejection_reason"), F.col("_o.n").alias("_n"))
+        F.col("_o.reason").alias("rejection_reason"), F.col("_o.n").alias("_n")).where(F.col("_n") > 0)
+    if stage is not None:
+        per_outcome = stage("trip_outcomes", per_outcome)
     return expand_copies(per_outcome, "_n").select(*CLASSIFIED_COLUMNS)
 
 

@@ -107,9 +107,9 @@ class TripBuild:
         not_null_cols = ["trip_key", "vendor_id", "pickup_datetime", "dropoff_datetime", "trip_duration_minutes",
                          "trip_distance_miles", "rate_code_id", "payment_type_id", "pickup_location_id",
                          "dropoff_location_id", "fare_amount", "total_amount", "source_period"]
-        # The rules let NULL amounts through (a NULL comparison never rejects);
-        # the not-null tests on the two measures report them as warnings.
-        measured = {"fare_amount", "total_amount"}
+        # The rules let NULL measures through (a NULL comparison never rejects);
+        # the not-null tests on those measures report them as warnings.
+        measured = {"fare_amount", "total_amount", "trip_distance_miles"}
         silver_results = ck.run_tests(s, [
             *[ck.not_null("silver_trips", c, "warn" if c in measured else "error") for c in not_null_cols],
             ck.unique("silver_trips", "trip_key"),

@@ -14,8 +14,13 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 
 def _render(text: str, parts: dict[str, str]) -> str:
-    for name, body in parts.items():
-        text = text.replace("{" + name + "}", body)
+    """Substitute shared parts, which may themselves use other parts."""
+    for _ in range(len(parts) + 1):
+        before = text
+        for name, body in parts.items():
+            text = text.replace("{" + name + "}", body)
+        if text == before:
+            break
     return text
 
 

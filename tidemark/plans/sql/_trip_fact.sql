@@ -1,0 +1,9 @@
+SELECT trip_key,
+       CAST(year(pickup_datetime) * 10000 + month(pickup_datetime) * 100 + day(pickup_datetime) AS INTEGER) AS pickup_date_key,
+       CAST(year(dropoff_datetime) * 10000 + month(dropoff_datetime) * 100 + day(dropoff_datetime) AS INTEGER) AS dropoff_date_key,
+       CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour_key, pickup_location_id, dropoff_location_id, vendor_id,
+       payment_type_id, rate_code_id, pickup_datetime, dropoff_datetime, is_store_and_forward, request_source, source_period,
+       passenger_count, trip_distance_miles, trip_duration_minutes, fare_amount, extra_amount, mta_tax_amount, tip_amount,
+       tolls_amount, improvement_surcharge_amount, congestion_surcharge_amount, airport_fee_amount, cbd_congestion_fee_amount,
+       total_amount
+FROM ({_trip_classified}) c WHERE rejection_reason IS NULL

@@ -1,0 +1,8 @@
+WITH f AS ({_trip_fact}),
+loc AS (SELECT "LocationID" AS id,
+               CASE WHEN "Borough" IS NULL OR "Borough" IN ('N/A', 'Unknown') THEN 'Desconocido' ELSE "Borough" END AS borough
+        FROM taxi_zones)
+SELECT pu.borough AS pickup_borough, dz.borough AS dropoff_borough, count(*) AS trips,
+       CAST(sum(f.total_amount) AS DECIMAL(20, 2)) AS revenue, avg(CAST(f.fare_amount AS DOUBLE)) AS avg_fare
+FROM f JOIN loc pu ON pu.id = f.pickup_location_id JOIN loc dz ON dz.id = f.dropoff_location_id
+GROUP BY 1, 2

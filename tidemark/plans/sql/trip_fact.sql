@@ -1,0 +1 @@
+SELECT * FROM ({_trip_fact}) f

@@ -1,0 +1,12 @@
+WITH f AS ({_trip_fact}),
+dates AS (SELECT CAST(strftime(CAST(d AS DATE), '%Y%m%d') AS INTEGER) AS k FROM range(DATE '2024-12-01', DATE '2028-01-01', INTERVAL 1 DAY) t(d)),
+codes AS (SELECT code_set, code FROM trip_codes)
+SELECT 'pickup_date_key' AS fact_column, 'dim_date' AS parent_table,
+       count(*) FILTER (WHERE pickup_date_key NOT IN (SELECT k FROM dates)) AS orphans FROM f
+UNION ALL SELECT 'dropoff_date_key', 'dim_date', count(*) FILTER (WHERE dropoff_date_key NOT IN (SELECT k FROM dates)) FROM f
+UNION ALL SELECT 'pickup_hour_key', 'dim_hour', count(*) FILTER (WHERE pickup_hour_key NOT BETWEEN 0 AND 23) FROM f
+UNION ALL SELECT 'pickup_location_id', 'dim_location', count(*) FILTER (WHERE pickup_location_id NOT IN (SELECT "LocationID" FROM taxi_zones)) FROM f
+UNION ALL SELECT 'dropoff_location_id', 'dim_location', count(*) FILTER (WHERE dropoff_location_id NOT IN (SELECT "LocationID" FROM taxi_zones)) FROM f
+UNION ALL SELECT 'vendor_id', 'dim_trip_codes', count(*) FILTER (WHERE vendor_id NOT IN (SELECT code FROM codes WHERE code_set = 'vendor')) FROM f
+UNION ALL SELECT 'payment_type_id', 'dim_trip_codes', count(*) FILTER (WHERE payment_type_id NOT IN (SELECT code FROM codes WHERE code_set = 'payment_type')) FROM f
+UNION ALL SELECT 'rate_code_id', 'dim_trip_codes', count(*) FILTER (WHERE rate_code_id NOT IN (SELECT code FROM codes WHERE code_set = 'rate_code')) FROM f

@@ -1,0 +1,6 @@
+WITH f AS ({_trip_fact})
+SELECT f.payment_type_id, n.name AS payment_type_name, count(*) AS trips,
+       CAST(sum(f.fare_amount) AS DECIMAL(20, 2)) AS fares, CAST(sum(f.tip_amount) AS DECIMAL(20, 2)) AS tips,
+       CASE WHEN sum(f.fare_amount) <> 0 THEN CAST(sum(f.tip_amount) AS DOUBLE) / CAST(sum(f.fare_amount) AS DOUBLE) END AS tip_share
+FROM f LEFT JOIN (SELECT DISTINCT code, name FROM trip_codes WHERE code_set = 'payment_type') n ON n.code = f.payment_type_id
+GROUP BY 1, 2

@@ -165,8 +165,9 @@ def classify(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits:
     payload = [c for c in CLASSIFIED_COLUMNS if c not in (
         "trip_key", "source_period", "bronze_loaded_at", "source_file", "rejection_reason")]
     group_keys = ["source_period", "trip_key", "bronze_loaded_at", "source_file", "_base_reason"]
-    collapsed = std.groupBy(*group_keys).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in payload])
+    # The payload is determined by the content key, so grouping on it too
+    # changes no group and keeps the aggregate a hash aggregate that only counts.
+    collapsed = std.groupBy(*group_keys, *payload).agg(F.count(F.lit(1)).alias("_copies"))
     newest_first = Window.partitionBy("source_period", "trip_key").orderBy(
         F.desc("bronze_loaded_at"), F.desc("source_file"), F.asc_nulls_first("_base_reason"))
     ranked = collapsed.withColumn("_newest", F.row_number().over(newest_first) == 1)

@@ -63,8 +63,8 @@ class IncidentBuild:
         return self.tables.read("public_holidays")
 
     # helpers ------------------------------------------------------------------
-    def _write_periods(self, name: str, df: DataFrame, periods=None) -> DataFrame:
-        self.store.replace_periods(name, df, "source_period", periods)
+    def _write_periods(self, name: str, df: DataFrame, periods=None, cluster_by=()) -> DataFrame:
+        self.store.replace_periods(name, df, "source_period", periods, cluster_by)
         return self.store.read(name, df.columns, df.schema)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ class IncidentBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._write_periods("fct_emergencias", inc.fact(self.silver, self.run_at))
+        return self._write_periods("fct_emergencias", inc.fact(self.silver, self.run_at), cluster_by=["fecha_key"])
 
     @cached_property
     def slugs(self) -> list[tuple[int, str]]:
@@ -134,6 +134,10 @@ class IncidentBuild:
         self.store.overwrite("obt_canton_dia", staged)
         return results
 
+    def validation_history(self) -> DataFrame:
+        """Every logged panel check of this store, newest run first."""
+        return self.store.read("obt_validaciones").orderBy(F.desc("run_at"), "check_name")
+
     @cached_property
     def panel(self) -> DataFrame:
         self.panel_validation

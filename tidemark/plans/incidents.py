@@ -303,16 +303,15 @@ def daily_panel(fact_df: DataFrame, calendar: DataFrame, cantons: DataFrame, slu
                 built_at: dt.datetime, spec: PanelSpec = PanelSpec()) -> DataFrame:
     """Dense canton x day table from the least to the greatest event date.
 
-    Events are counted per canton, day and service first (partial aggregates),
-    pivoted on the explicit catalogue ids, and only then joined to the grid of
-    cantons x days, whose size is that of the output.
+    Events are counted per canton, day and service first (one partial
+    aggregate with a sum per catalogue id), and only then joined to the grid
+    of cantons x days, whose size is that of the output.
     """
-    ids = [i for i, _ in slugs]
-    volumes = (
-        fact_df.groupBy("canton_codigo", "fecha").pivot("servicio_id", ids).agg(F.sum("cantidad"))
-    )
-    for i, slug in slugs:
-        volumes = volumes.withColumnRenamed(str(i), f"n_{slug}")
+    # One conditional sum per catalogue service: a single partial + final
+    # aggregate, where a pivot would add a second aggregation and shuffle.
+    volumes = fact_df.groupBy("canton_codigo", "fecha").agg(*[
+        F.sum(F.when(F.col("servicio_id") == i, F.col("cantidad")).otherwise(0)).alias(f"n_{slug}")
+        for i, slug in slugs])
     n_cols = [f"n_{s}" for _, s in slugs]
     bounds = fact_df.agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi"))
     days = spine_between(bounds, "lo", "hi", "fecha")

@@ -54,7 +54,8 @@ def refresh_incidents(build: IncidentBuild, mark: dt.datetime | None = None) ->
                                 periods)
     new_silver = build.store.read("silver_emergencias", inc.SILVER_COLUMNS, silver.schema).where(
         F.col("source_period").isin(periods))
-    build.store.replace_periods("fct_emergencias", inc.fact(new_silver, build.run_at), "source_period", periods)
+    build.store.replace_periods("fct_emergencias", inc.fact(new_silver, build.run_at), "source_period", periods,
+                                ["fecha_key"])
     return periods
 
 
@@ -73,5 +74,6 @@ def refresh_trips(build: TripBuild, mark: dt.datetime | None = None) -> list:
     build.store.replace_periods("rejected_trips", tr.quarantine(classified, build.run_at), "source_period", periods)
     new_silver = build.store.read("silver_trips", tr.SILVER_COLUMNS, silver.schema).where(
         F.col("source_period").isin(periods))
-    build.store.replace_periods("fact_trips", tr.fact(new_silver, build.run_at), "source_period", periods)
+    build.store.replace_periods("fact_trips", tr.fact(new_silver, build.run_at), "source_period", periods,
+                                ["pickup_date_key"])
     return periods

@@ -58,8 +58,8 @@ class TripBuild:
     def bronze(self) -> DataFrame:
         return tr.bronze_view(self.raw)
 
-    def _write_periods(self, name: str, df: DataFrame, periods=None) -> DataFrame:
-        self.store.replace_periods(name, df, "source_period", periods)
+    def _write_periods(self, name: str, df: DataFrame, periods=None, cluster_by=()) -> DataFrame:
+        self.store.replace_periods(name, df, "source_period", periods, cluster_by)
         return self.store.read(name, df.columns, df.schema)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ class TripBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._write_periods("fact_trips", tr.fact(self.silver, self.run_at))
+        return self._write_periods("fact_trips", tr.fact(self.silver, self.run_at), cluster_by=["pickup_date_key"])
 
     @cached_property
     def dates(self) -> DataFrame:

@@ -58,14 +58,20 @@ class Store:
         self.overwrite(name, df)
         return self.read(name, df.columns)
 
-    def replace_periods(self, name: str, df: DataFrame, period: str, periods: Iterable | None = None) -> list:
+    def replace_periods(self, name: str, df: DataFrame, period: str, periods: Iterable | None = None,
+                        cluster_by: Sequence[str] = ()) -> list:
         """Replace each period present in ``df`` and each listed period whole.
 
-        Listed periods without rows in ``df`` are emptied. Returns the periods
-        written (the listed ones, or those present when none are listed).
+        Listed periods without rows in ``df`` are emptied. ``cluster_by`` sorts
+        rows within each written file, so Parquet row-group statistics let
+        later filters on those columns (e.g. a date key) skip row groups.
+        Returns the periods written (the listed ones, or those present when
+        none are listed).
         """
         listed = sorted(set(periods)) if periods is not None else None
         present = sorted(r[0] for r in df.select(period).distinct().collect())
+        if cluster_by:
+            df = df.sortWithinPartitions(period, *cluster_by)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(period).parquet(self.path(name)))
         if listed is None:

@@ -102,7 +102,7 @@ class TripFileLoader:
             audit = audit.join(versions.select("source_file", "etag"), "source_file", "left")
         else:
             audit = audit.withColumn("etag", F.lit(None).cast("string"))
-        self.store.append(LOAD_LOG, audit.select(
+        self.store.overwrite(f"{LOAD_LOG}/batch={uuid.uuid4().hex}", audit.select(
             "source_file", "source_period", "etag", "rows_loaded", "ingestion_id",
             F.lit(self.run_at).alias("loaded_at"), F.lit("LOADED").alias("status")))
         return names

@@ -30,13 +30,3 @@ def conform_code(
     catalogue = F.broadcast(codes.select(F.col(code_col).cast("long").alias(key)).distinct())
     joined = df.join(catalogue, df[col].cast("long") == catalogue[key], "left")
     return joined.withColumn(out, F.coalesce(F.col(key), F.lit(unknown)).cast(out_type)).drop(key)
-
-
-def label_lookup(df: DataFrame, expr_col: str, catalogue: DataFrame, key_col: str, value_col: str,
-                 default, out: str, out_type: str = "int") -> DataFrame:
-    """Left lookup of ``value_col`` where ``catalogue[key_col]`` equals the
-    frame's ``expr_col``; ``default`` when nothing matches."""
-    k, v = f"_key_{out}", f"_val_{out}"
-    small = F.broadcast(catalogue.select(F.col(key_col).alias(k), F.col(value_col).alias(v)).dropDuplicates([k]))
-    joined = df.join(small, df[expr_col] == small[k], "left")
-    return joined.withColumn(out, F.coalesce(F.col(v), F.lit(default)).cast(out_type)).drop(k, v)

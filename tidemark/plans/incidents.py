@@ -28,7 +28,7 @@ from tidemark.functions.dates import date_key, day_name_es, iso_weekday, month_n
 from tidemark.functions.keys import composite_key
 from tidemark.functions.numbers import rate_per
 from tidemark.functions.text import default_if_blank, label_matches, normalize_text
-from tidemark.operators.grid import day_spine, spine_between
+from tidemark.operators.grid import day_spine, densify, spine_between
 from tidemark.operators.ranking import canonical_label
 from tidemark.operators.rules import first_failing
 from tidemark.operators.series import lag_columns, lead_columns, trailing_mean_columns
@@ -315,8 +315,8 @@ def daily_panel(fact_df: DataFrame, calendar: DataFrame, cantons: DataFrame, slu
     n_cols = [f"n_{s}" for _, s in slugs]
     bounds = fact_df.agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi"))
     days = spine_between(bounds, "lo", "hi", "fecha")
-    grid = cantons.select("canton_codigo").crossJoin(days)
-    dense = grid.join(volumes, ["canton_codigo", "fecha"], "left").fillna(0, n_cols)
+    dense = densify([cantons.select("canton_codigo"), days], volumes, ["canton_codigo", "fecha"],
+                    {c: 0 for c in n_cols})
     for c in n_cols:
         dense = dense.withColumn(c, F.col(c).cast("bigint"))
     dense = dense.withColumn("n_emergencias", sum((F.col(c) for c in n_cols[1:]), F.col(n_cols[0])).cast("bigint"))

@@ -106,8 +106,3 @@ def merge_files(store: Store, name: str, new_rows: DataFrame, file_col: str, per
         content = new_rows
     staged = store.stage(f"_staging/{name}-{uuid.uuid4().hex}", content)
     return store.replace_periods(name, staged, period_col, periods)
-
-
-def with_columns_in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select ``columns`` in order (partition columns come back last on read)."""
-    return df.select(*[F.col(c) for c in columns])

@@ -57,10 +57,10 @@ def assert_same_rows(spark_df, duck_df, ignore=()):
     cols = [c for c in spark_cols if c in duck_df.columns]
     assert cols, "no shared columns"
     missing = [c for c in spark_cols if c not in duck_df.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"expected result lacks columns {missing}"
     left = rows_of([r.asDict() for r in spark_df.select(*cols).collect()], cols)
     right = rows_of(duck_df[cols].to_dict("records"), cols)
-    assert len(left) == len(right), f"{len(left)} rows vs {len(right)} reference rows"
+    assert len(left) == len(right), f"{len(left)} rows vs {len(right)} expected rows"
     for a, b in zip(left, right):
         for c, x, y in zip(cols, a, b):
             if isinstance(x, float) and isinstance(y, float):

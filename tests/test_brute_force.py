@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force answers at sf0.01."""
+"""Jobs without expected SQL, checked against brute-force answers at sf0.01."""
 
 import csv
 import io

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one ``.sql`` file per query in ``sql/``.
+"""Expected results as SQL for DuckDB, one ``.sql`` file per query in ``sql/``.
 
 The SQL states what a query returns over the input tables registered as views
 under their own names; it is used to test the Spark jobs. Files whose name
@@ -24,7 +24,7 @@ def _render(text: str, parts: dict[str, str]) -> str:
     return text
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     files = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
     parts = {name: text for name, text in files.items() if name.startswith("_")}
     return {name: _render(text, parts) for name, text in files.items() if not name.startswith("_")}

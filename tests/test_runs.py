@@ -47,3 +47,16 @@ def test_refresh_touches_only_new_months_and_then_nothing(spark, sf001):
         F.col("silver_processed_at") == F.lit(early.run_at)).select("source_period").distinct().collect()}
     assert kept == old_stamps - expected
     assert refresh_incidents(IncidentBuild(spark, sf001, bronze=bronze, store=store)) == []
+
+
+def test_second_run_on_a_store_rewrites_no_month(spark, sf001):
+    store = Store(spark, new_run_folder(spark, "rerun-test"))
+    first = IncidentBuild(spark, sf001, store=store, run_at=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    first.run()
+    assert first.refreshed_periods is None
+    second = IncidentBuild(spark, sf001, store=store, run_at=dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc))
+    counts = {r["table_name"]: r["row_count"] for r in second.run().collect()}
+    assert second.refreshed_periods == []
+    stamps = {r[0] for r in store.read("silver_emergencias").select("silver_processed_at").distinct().collect()}
+    assert [s.replace(tzinfo=None) for s in stamps] == [dt.datetime(2026, 1, 1)]
+    assert counts["silver_emergencias"] == first.silver.count()

@@ -76,12 +76,29 @@ class IncidentBuild:
         """Classified once; silver and quarantine are both read from here."""
         return self._write("classified", inc.classify(self.bronze, self.services))
 
+    @cached_property
+    def refreshed_periods(self) -> list | None:
+        """On a store that already holds silver, refresh only the months
+        loaded since its newest processed load (None on a fresh store)."""
+        if not self.store.exists("silver_emergencias"):
+            return None
+        from tidemark.plans.incremental import refresh_incidents
+
+        return refresh_incidents(self)
+
+    def _stored(self, name: str, columns: list[str]) -> DataFrame:
+        return self.store.read(name, columns)
+
     @cached_property
     def silver(self) -> DataFrame:
+        if self.refreshed_periods is not None and self.store.exists("silver_emergencias"):
+            return self._stored("silver_emergencias", inc.SILVER_COLUMNS)
         return self._write_periods("silver_emergencias", inc.silver(self.classified, self.run_at))
 
     @cached_property
     def quarantine(self) -> DataFrame:
+        if self.refreshed_periods is not None and self.store.exists("emergencias_rechazadas"):
+            return self._stored("emergencias_rechazadas", inc.QUARANTINE_COLUMNS)
         return self._write_periods("emergencias_rechazadas", inc.quarantine(self.classified, self.run_at))
 
     @cached_property
@@ -111,6 +128,8 @@ class IncidentBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
+        if self.refreshed_periods is not None and self.store.exists("fct_emergencias"):
+            return self._stored("fct_emergencias", inc.FACT_COLUMNS)
         return self._write_periods("fct_emergencias", inc.fact(self.silver, self.run_at), cluster_by=["fecha_key"])
 
     @cached_property

@@ -70,16 +70,35 @@ class TripBuild:
         return self._write("classified", tr.classify(self.bronze, self.codes, self.zones, self.limits,
                                                      stage=self.store.stage))
 
+    @cached_property
+    def refreshed_periods(self) -> list | None:
+        """On a store that already holds silver, refresh only the months
+        loaded since its newest processed load (None on a fresh store)."""
+        if not self.store.exists("silver_trips"):
+            return None
+        from tidemark.plans.incremental import refresh_trips
+
+        return refresh_trips(self)
+
+    def _stored(self, name: str, columns: list[str]) -> DataFrame:
+        return self.store.read(name, columns)
+
     @cached_property
     def silver(self) -> DataFrame:
+        if self.refreshed_periods is not None and self.store.exists("silver_trips"):
+            return self._stored("silver_trips", tr.SILVER_COLUMNS)
         return self._write_periods("silver_trips", tr.silver(self.classified, self.run_at))
 
     @cached_property
     def quarantine(self) -> DataFrame:
+        if self.refreshed_periods is not None and self.store.exists("rejected_trips"):
+            return self._stored("rejected_trips", tr.QUARANTINE_COLUMNS)
         return self._write_periods("rejected_trips", tr.quarantine(self.classified, self.run_at))
 
     @cached_property
     def fact(self) -> DataFrame:
+        if self.refreshed_periods is not None and self.store.exists("fact_trips"):
+            return self._stored("fact_trips", tr.FACT_COLUMNS)
         return self._write_periods("fact_trips", tr.fact(self.silver, self.run_at), cluster_by=["pickup_date_key"])
 
     @cached_property

@@ -19,7 +19,7 @@ segment of text.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -309,10 +309,10 @@ class RepeatedStrings:
         return joined.select("row.*", text.alias("text")).select(*self.docs.columns)
 
 
-def kept_parts(body: bytes, starts: list[int] | None, lengths: list[int] | None) -> list[bytes]:
+def kept_parts(body: bytes, starts: Sequence[int] | None, lengths: Sequence[int] | None) -> list[bytes]:
     """The parts of ``body`` before, between and after the removed runs; always one more than there are runs."""
     out, at, stop = [], 0, -1
-    for start, length in sorted(zip(starts or (), lengths or ())):
+    for start, length in sorted(zip(starts, lengths)) if starts is not None else ():
         if start > stop:
             if stop >= 0:
                 at = stop

@@ -60,3 +60,37 @@ def test_second_run_on_a_store_rewrites_no_month(spark, sf001):
     stamps = {r[0] for r in store.read("silver_emergencias").select("silver_processed_at").distinct().collect()}
     assert [s.replace(tzinfo=None) for s in stamps] == [dt.datetime(2026, 1, 1)]
     assert counts["silver_emergencias"] == first.silver.count()
+
+
+def test_a_crash_before_the_fact_is_made_good(spark, sf001, monkeypatch):
+    from tidemark.plans import incremental
+
+    bronze = TableFolder(spark, sf001).read("incident_bronze")
+    mark = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    store = Store(spark, new_run_folder(spark, "crash-test"))
+    early = IncidentBuild(spark, sf001, bronze=bronze.where(F.col("_loaded_at") <= F.lit(mark)), store=store)
+    early.silver, early.quarantine, early.fact
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental.inc, "fact", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh_incidents(IncidentBuild(spark, sf001, bronze=bronze, store=store))
+    assert store.read("fct_emergencias").count() < store.read("silver_emergencias").count()
+    refresh_incidents(IncidentBuild(spark, sf001, bronze=bronze, store=store))
+    assert store.read("fct_emergencias").count() == store.read("silver_emergencias").count()
+
+
+def test_a_table_without_rows_can_be_read_back(spark):
+    store = Store(spark, new_run_folder(spark, "empty-test"))
+    empty = spark.createDataFrame([], "month date, n int")
+    store.replace_periods("nothing", empty, "month")
+    assert store.read("nothing").count() == 0 and set(store.read("nothing").columns) == {"month", "n"}
+
+
+def test_a_resource_whose_digits_are_no_month_is_ignored(spark):
+    from tidemark.operators.grid import month_spine
+    from tidemark.sources.portal import pick_resources
+
+    names = [("a", "calls_202401", "x/a.csv", None, "2024"), ("b", "codes_123456", "x/b.csv", None, "2024")]
+    resources = spark.createDataFrame(names, "id string, name string, url string, last_modified string, created string")
+    months = month_spine(spark, dt.date(2024, 1, 1), dt.date(2024, 2, 1))
+    assert [r["resource_id"] for r in pick_resources(resources, months).collect()] == ["a"]

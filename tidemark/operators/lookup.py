@@ -1,4 +1,4 @@
-"""Lookups against small code catalogues."""
+"""Lookups against code catalogues."""
 
 from __future__ import annotations
 
@@ -6,27 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Largest catalogue turned into a literal IN-list; larger ones are joined.
-MAX_INLINE_CODES = 10000
-
-
 def conform_code(
     df: DataFrame, col: str, codes: DataFrame, code_col: str, unknown: int, out: str, out_type: str = "int"
 ) -> DataFrame:
     """Replace ``col`` by its catalogue code, or by ``unknown`` when the value is
-    NULL or not listed.
-
-    A catalogue of at most ``MAX_INLINE_CODES`` codes (checked with a bounded
-    ``limit``) becomes a literal IN-list inside the projection: no join, no
-    shuffle, nothing to broadcast. A larger one is broadcast-joined.
-    """
-    listed = [r[0] for r in codes.select(F.col(code_col).cast("long")).where(F.col(code_col).isNotNull())
-              .distinct().limit(MAX_INLINE_CODES + 1).collect()]
-    if len(listed) <= MAX_INLINE_CODES:
-        value = df[col].cast("long")
-        known = value.isin(listed) if listed else F.lit(False)
-        return df.withColumn(out, F.when(known, value).otherwise(F.lit(unknown)).cast(out_type))
+    NULL or not listed. The planner picks the join by the catalogue's size."""
     key = f"_code_{out}"
-    catalogue = F.broadcast(codes.select(F.col(code_col).cast("long").alias(key)).distinct())
+    catalogue = codes.select(F.col(code_col).cast("long").alias(key)).where(F.col(key).isNotNull()).distinct()
     joined = df.join(catalogue, df[col].cast("long") == catalogue[key], "left")
     return joined.withColumn(out, F.coalesce(F.col(key), F.lit(unknown)).cast(out_type)).drop(key)

@@ -64,7 +64,10 @@ class IncidentBuild:
 
     # helpers ------------------------------------------------------------------
     def _write_periods(self, name: str, df: DataFrame, periods=None, cluster_by=()) -> DataFrame:
+        from tidemark.plans.incremental import record_mark
+
         self.store.replace_periods(name, df, "source_period", periods, cluster_by)
+        record_mark(self, [name])
         return self.store.read(name, df.columns, df.schema)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
@@ -82,9 +85,9 @@ class IncidentBuild:
         loaded since its newest processed load (None on a fresh store)."""
         if not self.store.exists("silver_emergencias"):
             return None
-        from tidemark.plans.incremental import refresh_incidents
+        from tidemark.plans.incremental import refresh_incident_rows
 
-        return refresh_incidents(self)
+        return refresh_incident_rows(self)
 
     def _stored(self, name: str, columns: list[str]) -> DataFrame:
         return self.store.read(name, columns)
@@ -128,7 +131,11 @@ class IncidentBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        if self.refreshed_periods is not None and self.store.exists("fct_emergencias"):
+        self.silver
+        if self.store.exists("fct_emergencias"):
+            from tidemark.plans.incremental import refresh_incident_fact
+
+            refresh_incident_fact(self)
             return self._stored("fct_emergencias", inc.FACT_COLUMNS)
         return self._write_periods("fct_emergencias", inc.fact(self.silver, self.run_at), cluster_by=["fecha_key"])
 

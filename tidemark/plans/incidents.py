@@ -18,6 +18,7 @@ aggregated tables (spellings per code, months per service, days per canton).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -101,8 +102,8 @@ def classify(bronze: DataFrame, services: DataFrame) -> DataFrame:
         F.col("_source_encoding").alias("source_encoding"),
         F.col("_loaded_at").alias("bronze_loaded_at"),
     )
-    catalogue = F.broadcast(services.select(F.col("servicio_clave").alias("_clave"),
-                                            F.col("servicio_id").alias("_sid")).dropDuplicates(["_clave"]))
+    catalogue = services.select(F.col("servicio_clave").alias("_clave"),
+                                            F.col("servicio_id").alias("_sid")).dropDuplicates(["_clave"])
     typed = std.join(catalogue, std["_servicio_clave"] == catalogue["_clave"], "left")
     reason = first_failing([
         ("fecha_invalida", F.col("fecha").isNull()),
@@ -136,7 +137,7 @@ def monthly_coverage(silver_df: DataFrame, services: DataFrame, rules: CoverageR
     counts = silver_df.groupBy("source_period", "servicio_id").agg(F.count(F.lit(1)).alias("n"))
     months = silver_df.select("source_period").distinct()
     catalogue = services.select("servicio_id", "servicio_nombre")
-    grid = months.crossJoin(F.broadcast(catalogue)).join(counts, ["source_period", "servicio_id"], "left").fillna(
+    grid = months.crossJoin(catalogue).join(counts, ["source_period", "servicio_id"], "left").fillna(
         0, ["n"])
     by_service = Window.partitionBy("servicio_id")
     grid = grid.withColumn("service_median", F.median("n").over(by_service))
@@ -180,7 +181,7 @@ def holiday_calendar(spark: SparkSession, holidays: DataFrame, coverage: DataFra
     cal = (
         days.join(names, "fecha", "left").join(eves, "fecha", "left").join(afters, "fecha", "left")
         .withColumn("inicio_mes", F.trunc("fecha", "MM"))
-        .join(F.broadcast(flags), "inicio_mes", "left")
+        .join(flags, "inicio_mes", "left")
     )
     dow = iso_weekday("fecha")
     return cal.select(
@@ -258,7 +259,7 @@ def incident_type_key(service_id: Column | str, subtype: Column | str) -> Column
 
 def dim_incident_type(silver_df: DataFrame, services: DataFrame) -> DataFrame:
     pairs = silver_df.select("servicio_id", "subtipo").distinct()
-    names = F.broadcast(services.select("servicio_id", "servicio_nombre"))
+    names = services.select("servicio_id", "servicio_nombre")
     return pairs.join(names, "servicio_id", "left").select(
         incident_type_key("servicio_id", "subtipo").alias("tipo_emergencia_key"), "servicio_id",
         "servicio_nombre", "subtipo")
@@ -323,11 +324,10 @@ def daily_panel(fact_df: DataFrame, calendar: DataFrame, cantons: DataFrame, slu
     cal_cols = ["fecha", "anio", "mes", "dia_semana", "nombre_dia", "semana_iso", "es_fin_de_semana", "es_feriado",
                 "nombre_feriado", "es_vispera_feriado", "es_post_feriado", "mes_cobertura_sospechosa"]
     attrs = cantons.select("canton_codigo", "canton_nombre", "provincia_codigo", "provincia_nombre",
-                           "es_zona_no_delimitada", *[f"poblacion_{y}" for y in spec.population_years])
-    joined = dense.join(F.broadcast(calendar.select(*cal_cols)), "fecha", "left").join(attrs, "canton_codigo", "left")
-    year = F.year("fecha")
-    population = F.coalesce(*[F.when(year == y, F.col(f"poblacion_{y}")) for y in spec.population_years]).cast("int")
-    joined = joined.withColumn("poblacion", population)
+                           "es_zona_no_delimitada")
+    joined = dense.join(calendar.select(*cal_cols), "fecha", "left").join(attrs, "canton_codigo", "left")
+    joined = joined.withColumn("anio_poblacion", F.year("fecha")).join(
+        yearly_population(cantons, spec.population_years, "anio_poblacion"), ["canton_codigo", "anio_poblacion"], "left")
     features = (
         lag_columns("n_emergencias", "canton_codigo", "fecha", spec.lags, "n_lag_")
         + trailing_mean_columns("n_emergencias", "canton_codigo", "fecha", spec.means,
@@ -390,18 +390,21 @@ def monthly_by_province_service(fact_df: DataFrame, cantons: DataFrame) -> DataF
                              "servicio_id").agg(F.sum("cantidad").cast("bigint").alias("eventos"))
     names = cantons.where(F.col("provincia_nombre").isNotNull()).groupBy("provincia_codigo").agg(
         F.max("provincia_nombre").alias("provincia_nombre"))
-    return counts.join(F.broadcast(names), "provincia_codigo", "left").select(
+    return counts.join(names, "provincia_codigo", "left").select(
         "source_period", "provincia_codigo", "provincia_nombre", "servicio_id", "eventos")
 
 
 def canton_yearly_rate(fact_df: DataFrame, cantons: DataFrame, spec: PanelSpec = PanelSpec()) -> DataFrame:
     counts = fact_df.groupBy("canton_codigo", F.year("fecha").cast("int").alias("anio")).agg(
         F.count(F.lit(1)).alias("eventos"))
-    pops = cantons.select("canton_codigo", *[f"poblacion_{y}" for y in spec.population_years])
-    joined = counts.join(pops, "canton_codigo", "left")
-    population = F.coalesce(*[F.when(F.col("anio") == y, F.col(f"poblacion_{y}")) for y in spec.population_years])
-    return joined.select("canton_codigo", "anio", "eventos", population.cast("int").alias("poblacion"),
-                         rate_per("eventos", population).alias("tasa_100k"))
+    joined = counts.join(yearly_population(cantons, spec.population_years, "anio"), ["canton_codigo", "anio"], "left")
+    return joined.select("canton_codigo", "anio", "eventos", "poblacion", rate_per("eventos", F.col("poblacion")).alias("tasa_100k"))
+
+
+def yearly_population(cantons: DataFrame, years: Sequence[int], year_col: str) -> DataFrame:
+    """One row per canton and census year with its ``poblacion``."""
+    census = F.array(*[F.struct(F.lit(y).alias(year_col), F.col(f"poblacion_{y}").cast("int").alias("poblacion")) for y in years])
+    return cantons.select("canton_codigo", F.inline(census))
 
 
 def holiday_effect_by_service(fact_df: DataFrame, holidays: DataFrame, services: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """Incremental refresh: recompute only the months loaded since the last run.
 
-The mark is the newest bronze load time the target tables already hold
-(1900-01-01 when they are empty). Every month whose newest load is later than
-the mark is reclassified from bronze and replaced whole in silver, quarantine
-and fact, including months that come out empty; all other months keep their
-rows and stamps. With no new loads nothing is written.
+Every target table has a mark of its own: the newest bronze load time that was
+processed into it, recorded after the table was written. Months with a later
+load are replaced whole, including months that come out empty; all others keep
+their rows and stamps. A run that stops between two tables leaves the later one
+with its old mark, so the next run completes it. With no new loads nothing is
+written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,63 +19,79 @@ from pyspark.sql import functions as F
 from tidemark.operators.periods import EMPTY_TARGET_MARK, changed_periods
 from tidemark.plans import incidents as inc
 from tidemark.plans import trips as tr
-from tidemark.plans.incident_jobs import IncidentBuild
-from tidemark.plans.trip_jobs import TripBuild
 
+MARKS = "processed_loads"
+MARKS_SCHEMA = "target string, loaded_through timestamp"
 
-def processed_mark(build, tables: list[str]) -> dt.datetime:
-    """Newest ``bronze_loaded_at`` over the target tables that exist."""
-    marks = []
-    for name in tables:
-        if build.store.exists(name):
-            marks.append(build.store.read(name).agg(F.max("bronze_loaded_at").alias("m")))
-    if not marks:
-        return EMPTY_TARGET_MARK
-    latest = marks[0]
-    for m in marks[1:]:
-        latest = latest.unionByName(m)
-    value = latest.agg(F.max("m")).first()[0]
-    return value if value is not None else EMPTY_TARGET_MARK
 
+def _marks(build) -> DataFrame:
+    return build.store.read_or_empty(MARKS, build.spark.createDataFrame([], MARKS_SCHEMA).schema)
 
-def _periods(df: DataFrame, period: str, ts: str, mark) -> list:
-    return sorted(r[0] for r in changed_periods(df, period, ts, mark).select(period).collect())
 
+def record_mark(build, targets: Sequence[str]) -> None:
+    """Note that all of ``build.bronze`` was processed into ``targets``."""
+    newest = build.bronze.agg(F.max("_loaded_at").alias("loaded_through"))
+    names = F.explode(F.array(*[F.lit(t) for t in targets])).alias("target")
+    build.store.append(MARKS, newest.select(names, F.col("loaded_through").cast("timestamp")))
 
-def refresh_incidents(build: IncidentBuild, mark: dt.datetime | None = None) -> list:
-    """Refresh silver, quarantine and fact of ``build.store`` from ``build.bronze``."""
-    mark = mark or processed_mark(build, ["silver_emergencias", "emergencias_rechazadas"])
-    periods = _periods(build.bronze, "_source_period", "_loaded_at", mark)
+
+def periods_to_process(build, target: str, mark: dt.datetime | None = None) -> list:
+    """Months with a load newer than the target's mark, or than ``mark``."""
+    if mark is None:
+        mark = _marks(build).where(F.col("target") == target).agg(F.max("loaded_through")).first()[0] or EMPTY_TARGET_MARK
+    changed = changed_periods(build.bronze, "_source_period", "_loaded_at", mark)
+    return sorted(r[0] for r in changed.select("_source_period").collect())
+
+
+def _refresh_rows(build, valid: str, rejected: str, classify, plans, mark: dt.datetime | None) -> list:
+    """Refresh the tables of valid and rejected rows; returns the months of either."""
+    due = {name: periods_to_process(build, name, mark) for name in (valid, rejected)}
+    periods = sorted(set(due[valid]) | set(due[rejected]))
     if not periods:
         return []
-    changed = build.bronze.where(F.col("_source_period").isin(periods))
-    classified = build.store.stage(f"classified_{build.run_at:%Y%m%dT%H%M%S}", inc.classify(changed, build.services))
-    silver = inc.silver(classified, build.run_at)
-    build.store.replace_periods("silver_emergencias", silver, "source_period", periods)
-    build.store.replace_periods("emergencias_rechazadas", inc.quarantine(classified, build.run_at), "source_period",
-                                periods)
-    new_silver = build.store.read("silver_emergencias", inc.SILVER_COLUMNS, silver.schema).where(
-        F.col("source_period").isin(periods))
-    build.store.replace_periods("fct_emergencias", inc.fact(new_silver, build.run_at), "source_period", periods,
-                                ["fecha_key"])
+    classified = build.store.stage(f"classified_{build.run_at:%Y%m%dT%H%M%S%f}",
+                                   classify(build.bronze.where(F.col("_source_period").isin(periods))))
+    for name, rows in ((valid, plans.silver(classified, build.run_at)), (rejected, plans.quarantine(classified, build.run_at))):
+        if due[name]:
+            build.store.replace_periods(name, rows.where(F.col("source_period").isin(due[name])), "source_period", due[name])
+            record_mark(build, [name])
     return periods
 
 
-def refresh_trips(build: TripBuild, mark: dt.datetime | None = None) -> list:
-    """Refresh silver, quarantine and fact of ``build.store`` from ``build.bronze``."""
-    mark = mark or processed_mark(build, ["silver_trips", "rejected_trips"])
-    periods = _periods(build.bronze, "_source_period", "_loaded_at", mark)
-    if not periods:
-        return []
-    changed = build.bronze.where(F.col("_source_period").isin(periods))
-    classified = build.store.stage(f"classified_{build.run_at:%Y%m%dT%H%M%S}",
-                                   tr.classify(changed, build.codes, build.zones, build.limits,
-                                               stage=build.store.stage))
-    silver = tr.silver(classified, build.run_at)
-    build.store.replace_periods("silver_trips", silver, "source_period", periods)
-    build.store.replace_periods("rejected_trips", tr.quarantine(classified, build.run_at), "source_period", periods)
-    new_silver = build.store.read("silver_trips", tr.SILVER_COLUMNS, silver.schema).where(
-        F.col("source_period").isin(periods))
-    build.store.replace_periods("fact_trips", tr.fact(new_silver, build.run_at), "source_period", periods,
-                                ["pickup_date_key"])
+def _refresh_fact(build, fact: str, silver: str, columns: list[str], plans, cluster_by: list[str],
+                  mark: dt.datetime | None) -> list:
+    """Refresh the fact from the stored silver rows."""
+    periods = periods_to_process(build, fact, mark)
+    if periods:
+        rows = build.store.read(silver, columns).where(F.col("source_period").isin(periods))
+        build.store.replace_periods(fact, plans.fact(rows, build.run_at), "source_period", periods, cluster_by)
+        record_mark(build, [fact])
     return periods
+
+
+def refresh_incident_rows(build, mark: dt.datetime | None = None) -> list:
+    return _refresh_rows(build, "silver_emergencias", "emergencias_rechazadas",
+                         lambda rows: inc.classify(rows, build.services), inc, mark)
+
+
+def refresh_incident_fact(build, mark: dt.datetime | None = None) -> list:
+    return _refresh_fact(build, "fct_emergencias", "silver_emergencias", inc.SILVER_COLUMNS, inc, ["fecha_key"], mark)
+
+
+def refresh_trip_rows(build, mark: dt.datetime | None = None) -> list:
+    return _refresh_rows(build, "silver_trips", "rejected_trips",
+                         lambda rows: tr.classify(rows, build.codes, build.zones, build.limits, stage=build.store.stage), tr, mark)
+
+
+def refresh_trip_fact(build, mark: dt.datetime | None = None) -> list:
+    return _refresh_fact(build, "fact_trips", "silver_trips", tr.SILVER_COLUMNS, tr, ["pickup_date_key"], mark)
+
+
+def refresh_incidents(build, mark: dt.datetime | None = None) -> list:
+    """Refresh silver, quarantine and fact of ``build.store`` from ``build.bronze``."""
+    return sorted(set(refresh_incident_rows(build, mark)) | set(refresh_incident_fact(build, mark)))
+
+
+def refresh_trips(build, mark: dt.datetime | None = None) -> list:
+    """Refresh silver, quarantine and fact of ``build.store`` from ``build.bronze``."""
+    return sorted(set(refresh_trip_rows(build, mark)) | set(refresh_trip_fact(build, mark)))

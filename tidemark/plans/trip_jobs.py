@@ -59,7 +59,10 @@ class TripBuild:
         return tr.bronze_view(self.raw)
 
     def _write_periods(self, name: str, df: DataFrame, periods=None, cluster_by=()) -> DataFrame:
+        from tidemark.plans.incremental import record_mark
+
         self.store.replace_periods(name, df, "source_period", periods, cluster_by)
+        record_mark(self, [name])
         return self.store.read(name, df.columns, df.schema)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
@@ -76,9 +79,9 @@ class TripBuild:
         loaded since its newest processed load (None on a fresh store)."""
         if not self.store.exists("silver_trips"):
             return None
-        from tidemark.plans.incremental import refresh_trips
+        from tidemark.plans.incremental import refresh_trip_rows
 
-        return refresh_trips(self)
+        return refresh_trip_rows(self)
 
     def _stored(self, name: str, columns: list[str]) -> DataFrame:
         return self.store.read(name, columns)
@@ -97,7 +100,11 @@ class TripBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        if self.refreshed_periods is not None and self.store.exists("fact_trips"):
+        self.silver
+        if self.store.exists("fact_trips"):
+            from tidemark.plans.incremental import refresh_trip_fact
+
+            refresh_trip_fact(self)
             return self._stored("fact_trips", tr.FACT_COLUMNS)
         return self._write_periods("fact_trips", tr.fact(self.silver, self.run_at), cluster_by=["pickup_date_key"])
 

@@ -86,7 +86,7 @@ class TripFileLoader:
         rows = read_declared(self.spark, {n: files[n] for n in names}, DECLARED, VARIANTS, "_file_name")
         ids = self.spark.createDataFrame([(n, str(uuid.uuid4())) for n in names],
                                          "_file_name string, _ingestion_id string")
-        stamped = rows.join(F.broadcast(ids), "_file_name").select(
+        stamped = rows.join(ids, "_file_name").select(
             *SOURCE_COLUMNS,
             F.concat(F.lit(self.stage_prefix), F.col("_file_name")).alias("_source_file"),
             F.to_date(F.regexp_extract("_file_name", r"([0-9]{4}-[0-9]{2})", 1), "yyyy-MM").alias("_source_period"),

@@ -266,8 +266,8 @@ def dim_trip_codes(trip_codes: DataFrame) -> DataFrame:
 def monthly_kpis(fact_df: DataFrame) -> DataFrame:
     agg = fact_df.groupBy("source_period").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"), F.sum("tip_amount").alias("tips"),
-        F.avg("trip_distance_miles").cast("double").alias("avg_distance_miles"),
-        F.avg("trip_duration_minutes").cast("double").alias("avg_duration_minutes"),
+        (F.sum("trip_distance_miles").cast("double") / F.count("trip_distance_miles")).alias("avg_distance_miles"),
+        (F.sum("trip_duration_minutes").cast("double") / F.count("trip_duration_minutes")).alias("avg_duration_minutes"),
         F.sum("fare_amount").alias("_fares"))
     return agg.select(
         "source_period", "trips", F.col("revenue").cast("decimal(20,2)"), F.col("tips").cast("decimal(20,2)"),
@@ -277,8 +277,8 @@ def monthly_kpis(fact_df: DataFrame) -> DataFrame:
 
 def zone_hour_demand(fact_df: DataFrame, locations: DataFrame, hours: DataFrame) -> DataFrame:
     counts = fact_df.groupBy("pickup_location_id", "pickup_hour_key").agg(F.count(F.lit(1)).alias("trips"))
-    zones = F.broadcast(locations.select(F.col("location_id").alias("pickup_location_id"), "borough", "zone_name"))
-    hrs = F.broadcast(hours.select(F.col("hour_key").alias("pickup_hour_key"), "hour_of_day"))
+    zones = locations.select(F.col("location_id").alias("pickup_location_id"), "borough", "zone_name")
+    hrs = hours.select(F.col("hour_key").alias("pickup_hour_key"), "hour_of_day")
     return counts.join(zones, "pickup_location_id").join(hrs, "pickup_hour_key").select(
         "pickup_location_id", "hour_of_day", "borough", "zone_name", "trips")
 
@@ -287,10 +287,10 @@ def borough_flows(fact_df: DataFrame, locations: DataFrame) -> DataFrame:
     pairs = fact_df.groupBy("pickup_location_id", "dropoff_location_id").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
         F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("n_fares"))
-    pu = F.broadcast(locations.select(F.col("location_id").alias("pickup_location_id"),
-                                      F.col("borough").alias("pickup_borough")))
-    do = F.broadcast(locations.select(F.col("location_id").alias("dropoff_location_id"),
-                                      F.col("borough").alias("dropoff_borough")))
+    pu = locations.select(F.col("location_id").alias("pickup_location_id"),
+                                      F.col("borough").alias("pickup_borough"))
+    do = locations.select(F.col("location_id").alias("dropoff_location_id"),
+                                      F.col("borough").alias("dropoff_borough"))
     by_borough = pairs.join(pu, "pickup_location_id").join(do, "dropoff_location_id").groupBy(
         "pickup_borough", "dropoff_borough").agg(
         F.sum("trips").cast("bigint").alias("trips"), F.sum("revenue").alias("revenue"),
@@ -304,8 +304,8 @@ def tip_share_by_payment(fact_df: DataFrame, codes: DataFrame) -> DataFrame:
     agg = fact_df.groupBy("payment_type_id").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").cast("decimal(20,2)").alias("fares"),
         F.sum("tip_amount").cast("decimal(20,2)").alias("tips"))
-    names = F.broadcast(codes.where(F.col("code_set") == "payment_type").select(
-        F.col("code").cast("int").alias("payment_type_id"), F.col("name").alias("payment_type_name")))
+    names = codes.where(F.col("code_set") == "payment_type").select(
+        F.col("code").cast("int").alias("payment_type_id"), F.col("name").alias("payment_type_name"))
     return agg.join(names, "payment_type_id", "left").select(
         "payment_type_id", "payment_type_name", "trips", "fares", "tips",
         F.when(F.col("fares") != 0, F.col("tips").cast("double") / F.col("fares").cast("double")).alias("tip_share"))

@@ -25,10 +25,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # HotSpot does not compile methods over 8000 bytecodes; a fused stage
     # with wide standardising projections exceeds that and would then run
-    # interpreted. Above the limit Spark splits the stage instead.
+    # interpreted. Above the limit Spark runs the stage without fused code.
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     return spark
 

@@ -10,6 +10,7 @@ progress, and one writer per table is assumed.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -34,6 +35,8 @@ class Store:
 
     def read(self, name: str, columns: Sequence[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.option("mergeSchema", "false")
+        if schema is None and self.exists(f"_schemas/{name}"):
+            schema = T.StructType.fromJson(json.loads(self.spark.read.parquet(self.path(f"_schemas/{name}")).first()[0]))
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(self.path(name))
@@ -74,6 +77,10 @@ class Store:
             df = df.sortWithinPartitions(period, *cluster_by)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(period).parquet(self.path(name)))
+        if not present:
+            # A partitioned table without rows has no file that tells its columns.
+            told = self.spark.createDataFrame([(df.schema.json(),)], "schema string")
+            told.write.mode("overwrite").parquet(self.path(f"_schemas/{name}"))
         if listed is None:
             return present
         emptied = [p for p in listed if p not in set(present)]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.scratch import Scratch
+from tidemark.llm.scratch import Scratch, if_small
 
 CLASSES = 40
 ORDER = 4
@@ -100,7 +100,8 @@ def _discounts(counts: DataFrame) -> list[float]:
     """Modified Kneser-Ney discounts for counts of 1, 2, and 3 or more."""
     row = counts.agg(*[F.coalesce(F.sum((F.col("n") == k).cast("long")), F.lit(0)) for k in (1, 2, 3, 4)]).first()
     base = row[0] / max(1, row[0] + 2 * row[1])
-    return [min(k, max(0.0, k - (k + 1) * base * row[k] / max(1, row[k - 1]))) for k in (1, 2, 3)]
+    # Small tables lack some counts; the bounds leave every n-gram, seen or not, a probability.
+    return [min(k - 0.1, max(0.1, k - (k + 1) * base * row[k] / max(1, row[k - 1]))) for k in (1, 2, 3)]
 
 
 def fit_model(trusted: DataFrame, scratch: Scratch) -> np.ndarray:
@@ -162,9 +163,9 @@ class QualityClassifier:
     def __init__(self, docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, margin: float = 0.5):
         spark = docs.sparkSession
         self.scratch = Scratch(spark, "ngram_quality")
-        ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
+        ids = self.scratch.keep(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted")
         held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
-        trusted = docs.select("doc_id", "text").join(ids.where(~held_out), "doc_id", "left_semi")
+        trusted = docs.select("doc_id", "text").join(if_small(ids.where(~held_out)), "doc_id", "left_semi")
         self.scorer = TextScorer(spark, fit_model(trusted, self.scratch))
         text = F.col("text")
         self.scores = self.scratch.keep(docs.select(

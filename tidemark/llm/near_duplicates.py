@@ -6,9 +6,9 @@
    equal band meet in a bucket.
 3. A bucket does not emit all its pairs: its members are compared with a few
    centres. Pairs pass a check of signatures, then of the full sets.
-4. Links are joined to components. Buckets that still hold several components
-   are compared with more centres, until every pair left is in one component or
-   was compared. No bucket, however large, is capped.
+4. Links are joined to components. Where a bucket still holds several, every
+   member outside its main component is compared with all members, in blocks
+   that emit only links. No bucket, however large, is capped.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.scratch import Scratch, if_small
 
+#: Members of a bucket that one task compares with those outside the main component.
+BLOCK_MEMBERS = 1024
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -133,17 +136,51 @@ class NearDuplicates:
         draw = F.pmod(F.xxhash64("bucket", "node"), F.lit(1 << 30)) / float(1 << 30)
         return self.scratch.keep(members.join(sizes, "bucket").withColumn("draw", draw), "buckets")
 
-    def _candidates(self, buckets: DataFrame, tried: int, centres: int) -> DataFrame:
-        """Pairs of members with centres not tried before, across components."""
-        new = F.col("draw") < F.lit(float(centres)) / F.col("size")
-        if tried:
-            new = new & (F.col("draw") >= F.lit(float(tried)) / F.col("size"))
-        else:
-            new = new | (F.col("node") == F.col("least"))
-        middle = buckets.where(new).select("bucket", F.col("node").alias("centre"), F.col("component").alias("own"))
-        pairs = buckets.join(middle, "bucket").where("node <> centre and component <> own")
+    def _pairs_with_centres(self, buckets: DataFrame) -> DataFrame:
+        """Pairs of each member with about ``centres`` others, and all pairs of buckets no larger than that."""
+        central = (F.col("draw") < F.lit(float(self.method.centres)) / F.col("size")) | (F.col("node") == F.col("least"))
+        middle = buckets.where(central).select("bucket", F.col("node").alias("centre"))
+        pairs = buckets.join(middle, "bucket").where("node <> centre")
         return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
+    def _pairs_left(self, buckets: DataFrame, components: DataFrame) -> DataFrame:
+        """Pairs alike across components, from buckets that hold several."""
+        percent = self.method.percent
+        labelled = buckets.where(F.col("size") > self.method.centres).join(components, "node", "left")
+        labelled = labelled.select("bucket", "size", "node", F.coalesce("component", "node").alias("component"))
+        shares = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+        main = shares.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+        several = self.scratch.keep(labelled.join(main.where("parts > 1").drop("parts"), "bucket"), "several")
+        nodes = several.select(F.col("node").alias("set_id")).distinct()
+        wanted = self.scratch.keep(self.classes.select("set_id", "first_doc").join(nodes, "set_id", "left_semi"), "wanted_several")
+        short = full_sets(self.docs, wanted, self.method).select(
+            F.col("set_id").alias("node"), F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")).alias("shingles"))
+        short = self.scratch.keep(short, "short_sets")
+        blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
+        members = several.select("bucket", F.pmod(F.xxhash64("node"), blocks).alias("block"), "node", "component", F.lit(False).alias("asks"))
+        asking = several.where("component <> main").select(
+            "bucket", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "node", "component", F.lit(True).alias("asks"))
+
+        def alike(table: pa.Table) -> pa.Table:
+            sets = table.column("shingles").combine_chunks()
+            sizes = np.diff(sets.offsets.to_numpy())
+            numbers = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+            ends = np.cumsum(sizes)
+            node, component, asks = (table.column(c).to_numpy() for c in ("node", "component", "asks"))
+            found = []
+            for k in np.flatnonzero(asks):
+                mark = np.zeros(numbers.max() + 1, np.int32)
+                mark[numbers[ends[k] - sizes[k] : ends[k]]] = 1
+                both = np.add.reduceat(mark[numbers], ends - sizes)
+                # Shortened hashes may collide: a point of slack, as the full sets decide.
+                passed = 100 * both >= (percent - 1) * (sizes + sizes[k] - both)
+                found.extend((int(node[k]), int(n)) for n in node[passed & (component != component[k]) & ~asks])
+            a, b = zip(*found) if found else ((), ())
+            return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+        pairs = members.union(asking).join(short, "node").groupBy("bucket", "block").applyInArrow(alike, "a long, b long")
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
     def _confirmed(self, pairs: DataFrame, step: int) -> DataFrame:
         """The pairs that are alike by their signatures and then by their full sets."""
         method, hashes = self.method, self.method.bands * self.method.rows
@@ -168,20 +205,12 @@ class NearDuplicates:
 
     def _link(self) -> DataFrame:
         buckets = self._shared_buckets()
-        current = buckets.withColumn("component", F.col("node"))
-        links: DataFrame | None = None
-        tried, centres, step = 0, self.method.centres, 0
-        while True:
-            found = self.scratch.keep(self._confirmed(self._candidates(current, tried, centres), step), f"links{step}")
-            links = found if links is None else links.union(found)
-            components = connected_components(links, self.scratch, f"components{step}")
-            tried, centres, step = centres, centres * 8, step + 1
-            labelled = buckets.where(F.col("size") > tried).join(components, "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
-            split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-            current = self.scratch.keep(labelled.join(split.select("bucket"), "bucket", "left_semi"), f"open{step}")
-            if current.isEmpty():
-                return components
+        links = self.scratch.keep(self._confirmed(self._pairs_with_centres(buckets), 0), "links0")
+        components = connected_components(links, self.scratch, "components0")
+        more = self.scratch.keep(self._confirmed(self._pairs_left(buckets, components), 1), "links1")
+        # A component stands for its links, as a star around its smallest node.
+        stars = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return connected_components(stars.union(more), self.scratch, "components1")
 
     def rows(self) -> DataFrame:
         """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.

@@ -25,8 +25,9 @@ from tidemark.llm.scratch import Scratch
 PIECE_WORDS = 8
 #: Each digest goes to one cell in each of three equal parts.
 PARTS = 3
+SALTS = np.array([[0x9E3779B97F4A7C15], [0x3C6EF372FE94F82A], [0xDAA66D2C7DDF743F]], np.uint64)
 FINGERPRINT_CELLS = 24
-GROWTH = 4
+GROWTH = 2
 #: Documents that one task orders by id.
 BUCKET_DOCUMENTS = 4096
 
@@ -44,9 +45,9 @@ def piece_digests(text: str) -> np.ndarray:
     return np.array(out, np.uint64)
 
 
-def scrambled(values: np.ndarray, salt: int) -> np.ndarray:
-    """64 well-mixed bits for each value."""
-    x = values + np.uint64((salt * 0x9E3779B97F4A7C15) % (1 << 64))
+def scrambled(values: np.ndarray, salts: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
+    """64 well-mixed bits for each value, in a row per salt."""
+    x = values + salts
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
     return x ^ (x >> np.uint64(33))
@@ -62,13 +63,11 @@ class LookupTable:
         self.checks = np.zeros(cells, np.uint64)
 
     def add(self, digests: np.ndarray, signs: np.ndarray | int = 1) -> LookupTable:
-        part = self.cells // PARTS
-        checks = scrambled(digests, 0)
-        for k in range(PARTS):
-            at = (scrambled(digests, k + 1) % np.uint64(part)).astype(np.int64) + k * part
-            np.add.at(self.counts, at, signs)
-            np.bitwise_xor.at(self.digests, at, digests)
-            np.bitwise_xor.at(self.checks, at, checks)
+        part = np.uint64(self.cells // PARTS)
+        at = (scrambled(digests, SALTS) % part + np.arange(PARTS, dtype=np.uint64)[:, None] * part).astype(np.int64).ravel()
+        np.add.at(self.counts, at, signs if isinstance(signs, int) else np.concatenate([signs] * PARTS))
+        np.bitwise_xor.at(self.digests, at, np.concatenate([digests] * PARTS))
+        np.bitwise_xor.at(self.checks, at, np.concatenate([scrambled(digests)] * PARTS))
         return self
 
     def minus(self, other: LookupTable) -> LookupTable:
@@ -81,7 +80,7 @@ class LookupTable:
         """Digests held once more, and once less, than in the table subtracted; None if stuck."""
         found, signs = [], []
         for _ in range(self.cells + 1):
-            single = np.flatnonzero((np.abs(self.counts) == 1) & (self.checks == scrambled(self.digests, 0)))
+            single = np.flatnonzero((np.abs(self.counts) == 1) & (self.checks == scrambled(self.digests)))
             if not len(single):
                 break
             digests, first = np.unique(self.digests[single], return_index=True)
@@ -104,9 +103,12 @@ class LookupTable:
 def difference(a: np.ndarray, b: np.ndarray, first: tuple[LookupTable, LookupTable]) -> tuple[np.ndarray, np.ndarray]:
     """Digests only in ``a`` and only in ``b``, from ``first``, their tables, or larger ones."""
     found, cells = first[0].minus(first[1]).peel(), first[0].cells
+    both = np.concatenate([a, b])
+    signs = np.repeat(np.array([1, -1], np.int32), [len(a), len(b)])
     while found is None:
-        cells *= GROWTH
-        found = LookupTable(cells).add(a).minus(LookupTable(cells).add(b)).peel()
+        # At once enough cells for texts that share nothing, with room to peel them in a few rounds.
+        cells = max(cells * GROWTH, len(both) * PARTS)
+        found = LookupTable(cells).add(both, signs).peel()
     return found
 
 

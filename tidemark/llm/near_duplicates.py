@@ -130,10 +130,14 @@ class NearDuplicates:
         self.components = self._link()
 
     def _shared_buckets(self) -> DataFrame:
-        """Members of buckets with at least two classes, with a fixed random ``draw`` in [0, 1)."""
+        """Members of buckets with at least two classes, with a fixed random ``draw`` in [0, 1).
+
+        A class has one draw for all its buckets: copies that meet in many bands
+        then have the same centres in each, and their pairs are compared once.
+        """
         members = self.classes.select(F.explode("bands").alias("bucket"), F.col("set_id").alias("node"))
         sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("least")).where("size > 1")
-        draw = F.pmod(F.xxhash64("bucket", "node"), F.lit(1 << 30)) / float(1 << 30)
+        draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
         return self.scratch.keep(members.join(sizes, "bucket").withColumn("draw", draw), "buckets")
 
     def _pairs_with_centres(self, buckets: DataFrame) -> DataFrame:

@@ -94,3 +94,12 @@ def test_a_resource_whose_digits_are_no_month_is_ignored(spark):
     resources = spark.createDataFrame(names, "id string, name string, url string, last_modified string, created string")
     months = month_spine(spark, dt.date(2024, 1, 1), dt.date(2024, 2, 1))
     assert [r["resource_id"] for r in pick_resources(resources, months).collect()] == ["a"]
+
+
+def test_a_small_month_is_written_as_one_file(spark):
+    store = Store(spark, new_run_folder(spark, "files-test"))
+    rows = spark.range(0, 1000, 1, 8).selectExpr("add_months(date'2025-01-01', cast(id % 3 as int)) AS month", "id")
+    store.replace_periods("spread", rows, "month", cluster_by=["id"])
+    written = store.read("spread")
+    assert written.count() == 1000
+    assert written.select("month", F.input_file_name()).distinct().count() == 3

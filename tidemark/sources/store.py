@@ -73,6 +73,8 @@ class Store:
         """
         listed = sorted(set(periods)) if periods is not None else None
         present = sorted(r[0] for r in df.select(period).distinct().collect())
+        # Gathers each month in few files; adaptive execution splits large months.
+        df = df.hint("rebalance", period)
         if cluster_by:
             df = df.sortWithinPartitions(period, *cluster_by)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,9 +167,16 @@ def test_fingerprints(docs, nothing):
     first = next(r for r in got if r["doc_id"] == order[0][0])
     assert first["edited_sha256"] == hashlib.sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()
     assert all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in got)
-    a, b = fingerprints.Fingerprint(prose(1, 900)), fingerprints.Fingerprint(prose(1, 400) + prose(2, 500))
-    only_a, only_b = fingerprints.difference(a.pieces, b.pieces, (a.table, b.table))
-    assert set(only_a) == set(a.pieces) - set(b.pieces) and set(only_b) == set(b.pieces) - set(a.pieces)
+    texts = [prose(1, 900), prose(1, 400) + prose(2, 500), prose(1, 899) + " end", "", prose(3, 2000), prose(1, 900)]
+    prints = fingerprints.Fingerprints(texts)
+    sets = [set(fingerprints.piece_digests(t).tolist()) for t in texts]
+    a, b = (k.ravel() for k in np.indices((len(texts), len(texts))))
+    expected = [len(sets[i] & sets[j]) / len(sets[i] | sets[j]) if sets[i] | sets[j] else 1.0 for i, j in zip(a, b)]
+    assert prints.likeness(a, b).tolist() == pytest.approx(expected)
+    pieces = [prints.pieces[k] for k in (0, 1)]
+    tables = prints.tables.pick(np.array([0])).minus(prints.tables.pick(np.array([1])))
+    _, digests, signs = fingerprints.differences(pieces[:1], pieces[1:], tables)
+    assert set(digests[signs > 0].tolist()) == sets[0] - sets[1] and set(digests[signs < 0].tolist()) == sets[1] - sets[0]
     assert fingerprints.compare_versions(fingerprints.with_next_text(nothing)).count() == 0
 
 

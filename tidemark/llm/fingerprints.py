@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,21 +27,24 @@ PARTS = 3
 SALTS = np.array([[0x9E3779B97F4A7C15], [0x3C6EF372FE94F82A], [0xDAA66D2C7DDF743F]], np.uint64)
 FINGERPRINT_CELLS = 24
 GROWTH = 2
+#: Characters of the texts that are compared at once.
+GROUP_CHARS = 1 << 21
 #: Documents that one task orders by id.
 BUCKET_DOCUMENTS = 4096
 
 
 def piece_digests(text: str) -> np.ndarray:
     """Digests of each paragraph's pieces; a piece that recurs has another digest each time."""
-    seen: Counter[bytes] = Counter()
-    out = []
-    for paragraph in text.encode("utf-8", "surrogatepass").split(b"\n"):
-        words = paragraph.split()
-        for start in range(0, len(words), PIECE_WORDS):
-            piece = b" ".join(words[start : start + PIECE_WORDS])
-            out.append(xxhash.xxh3_64_intdigest(piece, seen[piece]))
-            seen[piece] += 1
-    return np.array(out, np.uint64)
+    paragraphs = map(bytes.split, text.encode("utf-8", "surrogatepass").split(b"\n"))
+    pieces = [b" ".join(words[k : k + PIECE_WORDS]) for words in paragraphs for k in range(0, len(words), PIECE_WORDS)]
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+    digests.sort()
+    again = digests[1:] == digests[:-1]
+    if again.any():
+        place = np.arange(len(digests))
+        first = np.maximum.accumulate(np.where(np.concatenate([[True], ~again]), place, 0))
+        digests = np.where(place > first, scrambled(digests, (place - first).astype(np.uint64)), digests)
+    return digests
 
 
 def scrambled(values: np.ndarray, salts: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
@@ -53,75 +55,122 @@ def scrambled(values: np.ndarray, salts: np.ndarray | np.uint64 = np.uint64(0))
     return x ^ (x >> np.uint64(33))
 
 
-class LookupTable:
-    """Cells with a count, the xor of digests and the xor of their checks."""
+class LookupTables:
+    """Tables side by side, the k-th with ``cells[k]`` cells, so that many pairs of texts are compared at once.
 
-    def __init__(self, cells: int):
+    A cell has a count, the xor of digests and the xor of their checks.
+    """
+
+    def __init__(self, cells: np.ndarray):
         self.cells = cells
-        self.counts = np.zeros(cells, np.int32)
-        self.digests = np.zeros(cells, np.uint64)
-        self.checks = np.zeros(cells, np.uint64)
-
-    def add(self, digests: np.ndarray, signs: np.ndarray | int = 1) -> LookupTable:
-        part = np.uint64(self.cells // PARTS)
-        at = (scrambled(digests, SALTS) % part + np.arange(PARTS, dtype=np.uint64)[:, None] * part).astype(np.int64).ravel()
-        np.add.at(self.counts, at, signs if isinstance(signs, int) else np.concatenate([signs] * PARTS))
-        np.bitwise_xor.at(self.digests, at, np.concatenate([digests] * PARTS))
-        np.bitwise_xor.at(self.checks, at, np.concatenate([scrambled(digests)] * PARTS))
-        return self
-
-    def minus(self, other: LookupTable) -> LookupTable:
-        out = LookupTable(self.cells)
+        self.starts = np.cumsum(cells) - cells
+        self.counts = np.zeros(cells.sum(), np.int32)
+        self.digests = np.zeros(cells.sum(), np.uint64)
+        self.checks = np.zeros(cells.sum(), np.uint64)
+
+    def add(self, owner: np.ndarray, digests: np.ndarray, signs: np.ndarray | int = 1) -> np.ndarray:
+        """Put each digest into the table ``owner``; returns the cells touched."""
+        part = (self.cells // PARTS)[owner]
+        at = (scrambled(digests, SALTS) % part.astype(np.uint64)).astype(np.int64)
+        at = (at + np.arange(PARTS)[:, None] * part + self.starts[owner]).ravel()
+        np.add.at(self.counts, at, np.tile(np.broadcast_to(np.int32(signs), len(digests)), PARTS))
+        np.bitwise_xor.at(self.digests, at, np.tile(digests, PARTS))
+        np.bitwise_xor.at(self.checks, at, np.tile(scrambled(digests), PARTS))
+        return at
+
+    def minus(self, others: LookupTables) -> LookupTables:
+        out = LookupTables(self.cells)
         out.counts, out.digests, out.checks = (
-            self.counts - other.counts, self.digests ^ other.digests, self.checks ^ other.checks)
+            self.counts - others.counts, self.digests ^ others.digests, self.checks ^ others.checks)
+        return out
+
+    def pick(self, tables: np.ndarray) -> LookupTables:
+        """The given tables in the given order, which may repeat; all tables have equal sizes."""
+        out = LookupTables(self.cells[tables])
+        for name in ("counts", "digests", "checks"):
+            setattr(out, name, getattr(self, name).reshape(len(self.cells), -1)[tables].ravel())
         return out
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray] | None:
-        """Digests held once more, and once less, than in the table subtracted; None if stuck."""
-        found, signs = [], []
-        for _ in range(self.cells + 1):
-            single = np.flatnonzero((np.abs(self.counts) == 1) & (self.checks == scrambled(self.digests)))
-            if not len(single):
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Table, digest and sign of all that is recovered, and which tables got stuck.
+
+        The sign tells whether a digest is held once more (1) or once less (-1)
+        than in the table subtracted.
+        """
+        found = [(np.array([], np.int64), np.array([], np.uint64), np.array([], np.int32))]
+        near = np.arange(len(self.counts))
+        for _ in range(int(self.cells.max(initial=0)) + 1):
+            near = near[np.abs(self.counts[near]) == 1]
+            near = near[self.checks[near] == scrambled(self.digests[near])]
+            if not len(near):
                 break
-            digests, first = np.unique(self.digests[single], return_index=True)
-            sign = self.counts[single][first]
-            self.add(digests, -sign)
-            found.append(digests)
-            signs.append(sign)
-        if self.counts.any() or self.digests.any():
-            return None
-        if not found:
-            return np.array([], np.uint64), np.array([], np.uint64)
-        digests, sign = np.concatenate(found), np.concatenate(signs)
-        return digests[sign > 0], digests[sign < 0]
-
-    def text(self) -> str:
-        used = [self.counts.astype("<i4").tobytes(), self.digests.astype("<u8").tobytes(), self.checks.astype("<u4").tobytes()]
-        return base64.b64encode(b"".join(used)).decode()
-
-
-def difference(a: np.ndarray, b: np.ndarray, first: tuple[LookupTable, LookupTable]) -> tuple[np.ndarray, np.ndarray]:
-    """Digests only in ``a`` and only in ``b``, from ``first``, their tables, or larger ones."""
-    found, cells = first[0].minus(first[1]).peel(), first[0].cells
-    both = np.concatenate([a, b])
-    signs = np.repeat(np.array([1, -1], np.int32), [len(a), len(b)])
-    while found is None:
+            owner, digests, signs = np.searchsorted(self.starts, near, side="right") - 1, self.digests[near], self.counts[near]
+            # A digest may be alone in several of its cells.
+            order = np.lexsort((digests, owner))
+            owner, digests, signs = owner[order], digests[order], signs[order]
+            new = np.concatenate([[True], (np.diff(owner) != 0) | (digests[1:] != digests[:-1])])
+            found.append((owner[new], digests[new], signs[new]))
+            near = self.add(owner[new], digests[new], -signs[new])
+        stuck = np.zeros(len(self.cells), bool)
+        stuck[np.searchsorted(self.starts, np.flatnonzero((self.counts != 0) | (self.digests != 0)), side="right") - 1] = True
+        return *map(np.concatenate, zip(*found)), stuck
+
+    def texts(self) -> list[str]:
+        """Each table as text."""
+        types = ("<i4", "<u8", "<u4")
+        return [base64.b64encode(b"".join(column[a : a + n].astype(t).tobytes() for column, t in zip(
+            (self.counts, self.digests, self.checks), types))).decode() for a, n in zip(self.starts, self.cells)]
+
+
+def flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of its set beside every digest of ``sets``."""
+    return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate([np.array([], np.uint64), *sets])
+
+
+def differences(
+    a: list[np.ndarray], b: list[np.ndarray], tables: LookupTables
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair number, digest and sign of all that only ``a[k]`` (1) or only ``b[k]`` (-1) holds.
+
+    ``tables`` are those of ``a`` minus those of ``b``. Pairs that get stuck are
+    tried again with larger tables.
+    """
+    pairs, cells, out = np.arange(len(a)), tables.cells, []
+    while True:
+        owner, digests, signs, stuck = tables.peel()
+        done = ~stuck[owner]
+        out.append((pairs[owner[done]], digests[done], signs[done]))
+        if not stuck.any():
+            return tuple(map(np.concatenate, zip(*out)))
+        pairs = pairs[stuck]
+        left, right = [a[k] for k in pairs], [b[k] for k in pairs]
         # At once enough cells for texts that share nothing, with room to peel them in a few rounds.
-        cells = max(cells * GROWTH, len(both) * PARTS)
-        found = LookupTable(cells).add(both, signs).peel()
-    return found
-
-
-class Fingerprint:
-    def __init__(self, text: str):
-        self.pieces = piece_digests(text)
-        self.table = LookupTable(FINGERPRINT_CELLS).add(self.pieces)
-
-    def likeness(self, other: Fingerprint) -> float:
-        """Shared pieces over all pieces of both; 1 for two texts without words."""
-        both = len(self.pieces) + len(other.pieces)
-        differing = sum(map(len, difference(self.pieces, other.pieces, (self.table, other.table))))
-        return (both - differing) / (both + differing) if both else 1.0
+        sizes = np.array([len(x) + len(y) for x, y in zip(left, right)])
+        cells = np.maximum(cells[stuck] * GROWTH, sizes * PARTS)
+        tables = LookupTables(cells)
+        tables.add(*flat(left))
+        tables.add(*flat(right), -1)
+
+
+class Fingerprints:
+    """Pieces and small lookup tables of ``texts``."""
+
+    def __init__(self, texts: list[str]):
+        known: dict[str, int] = {}
+        #: Where each text stands among the distinct ones.
+        self.place = np.array([known.setdefault(t, len(known)) for t in texts], np.int64)
+        self.pieces = [piece_digests(t) for t in known]
+        self.tables = LookupTables(np.full(len(known), FINGERPRINT_CELLS))
+        self.tables.add(*flat(self.pieces))
+
+    def likeness(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Shared pieces over all pieces of the texts number ``a[k]`` and ``b[k]``; 1 for two texts without words."""
+        a, b = self.place[a], self.place[b]
+        left, right = [self.pieces[k] for k in a], [self.pieces[k] for k in b]
+        both = np.array([len(x) + len(y) for x, y in zip(left, right)])
+        pairs = differences(left, right, self.tables.pick(a).minus(self.tables.pick(b)))[0]
+        differing = np.bincount(pairs, minlength=len(a))
+        return np.where(both > 0, (both - differing) / np.maximum(both + differing, 1), 1.0)
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -157,19 +206,21 @@ def compare_versions(pairs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in schema.split(", ")]
-        following, known = None, None
         for batch in batches:
-            rows = []
-            for doc, text, next_text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "next_text"))):
-                half = len(text) // 2
-                edited = text[: len(text) - half] + next_text[:half]
-                own = known if following == text else Fingerprint(text)
-                changed, following, known = Fingerprint(edited), next_text, Fingerprint(next_text)
-                rows.append((doc, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-                             own.table.text(), changed.table.text(), own.likeness(changed), own.likeness(known)))
-            if rows:
-                arrays = [pa.array(c) if i else pa.array(c, pa.int64()) for i, c in enumerate(zip(*rows))]
-                yield pa.RecordBatch.from_arrays(arrays, names)
+            texts, following = batch.column("text").to_pylist(), batch.column("next_text").to_pylist()
+            ends = np.cumsum([len(t) + len(n) for t, n in zip(texts, following)]) // GROUP_CHARS
+            bounds = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+            for start, stop in zip(bounds, bounds[1:]):
+                own, after = texts[start:stop], following[start:stop]
+                edited = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(own, after)]
+                prints, k = Fingerprints([*own, *edited, *after]), np.arange(len(own))
+                tables = prints.tables.texts()
+                digests = [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(start, stop - start), pa.array(map(len, own), pa.int64()), pa.array(digests, pa.string()),
+                    pa.array([tables[p] for p in prints.place[k]], pa.string()),
+                    pa.array([tables[p] for p in prints.place[k + len(own)]], pa.string()),
+                    pa.array(prints.likeness(k, k + len(own))), pa.array(prints.likeness(k, k + 2 * len(own)))], names)
 
     return pairs.mapInArrow(compare, schema)
 

@@ -14,10 +14,13 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tidemark.llm.scratch import Scratch
 
@@ -173,30 +176,40 @@ class Fingerprints:
         return np.where(both > 0, (both - differing) / np.maximum(both + differing, 1), 1.0)
 
 
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Each text as a zstd frame, which takes less room in a shuffle."""
+    frames = zstandard.ZstdCompressor()
+    return pd.Series([frames.compress(t.encode("utf-8", "surrogatepass")) for t in texts], dtype=object)
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: the text of the next smaller id, after the last the first.
 
-    Ids are ordered within buckets of an id range; a bucket's last row takes the
-    first of the next bucket. Unknown ids come last, and ties are ordered by text.
+    Both texts are ``packed``. Ids are ordered within buckets of an id range; a
+    bucket's last row takes the first of the next bucket. Unknown ids come last,
+    and ties are ordered by text.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     low, high, count = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
     width = max(1, ((high or 0) - (low or 0) + 1) * BUCKET_DOCUMENTS // max(count, 1))
-    rows = rows.withColumn("bucket", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1)))
-    place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))), F.xxhash64("text"))
+    rows = rows.withColumn("bucket", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1))).withColumn(
+        "tie", F.xxhash64("text"))
+    place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))), "tie")
     heads = Scratch(docs.sparkSession, "fingerprints").keep(
-        rows.groupBy("bucket").agg(F.max_by("text", place).alias("head")), "heads")
+        rows.groupBy("bucket").agg(F.max_by("text", place).alias("head")).select("bucket", packed("head").alias("head")), "heads")
     down = Window.partitionBy(F.lit(0)).orderBy(F.desc("bucket"))
     following = heads.select("bucket", F.coalesce(
         F.lead("bucket").over(down), F.max("bucket").over(Window.partitionBy(F.lit(0)))).alias("next_bucket"))
     heads = following.join(heads.withColumnRenamed("bucket", "next_bucket"), "next_bucket").select("bucket", "head")
-    within = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("doc_id"), F.desc(F.xxhash64("text")))
-    return rows.withColumn("next", F.lead(F.struct("text")).over(within)).join(heads, "bucket", "left").select(
-        "doc_id", "text", F.coalesce("next.text", "head").alias("next_text"))
+    within = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("doc_id"), F.desc("tie"))
+    rows = rows.select("doc_id", "bucket", "tie", packed("text").alias("text"))
+    return rows.withColumn("next", F.lead("text").over(within)).join(heads, "bucket", "left").select(
+        "doc_id", "text", F.coalesce("next", "head").alias("next_text"))
 
 
 def compare_versions(pairs: DataFrame) -> DataFrame:
-    """Fingerprints of each ``text`` and of its edited version, with likenesses.
+    """Fingerprints of each ``packed`` text and of its edited version, with likenesses.
 
     In the edited version the second half of the text is replaced by as much of
     the beginning of ``next_text``.
@@ -205,9 +218,10 @@ def compare_versions(pairs: DataFrame) -> DataFrame:
               "near_edited double, near_next double")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [f.split()[0] for f in schema.split(", ")]
+        names, frames = [f.split()[0] for f in schema.split(", ")], zstandard.ZstdDecompressor()
         for batch in batches:
-            texts, following = batch.column("text").to_pylist(), batch.column("next_text").to_pylist()
+            texts, following = ([frames.decompress(t).decode("utf-8", "surrogatepass") for t in batch.column(c).to_pylist()]
+                                for c in ("text", "next_text"))
             ends = np.cumsum([len(t) + len(n) for t, n in zip(texts, following)]) // GROUP_CHARS
             bounds = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
             for start, stop in zip(bounds, bounds[1:]):

@@ -203,6 +203,15 @@ def test_repeated_units(docs, nothing):
     assert repeated_units.repeated_units(docs).where("doc_id = first_doc_id and start = first_start").count() == 0
 
 
+def test_repeated_lines_of_short_sentences(spark):
+    line = "Rain fell. Nobody came! Was it late? The lamps burned on."
+    long = "The harbour master counted nine grey boats before the evening bell rang twice."
+    texts = [(1, f"{line}\nx + 1\n!!! {long}\n***"), (2, f"Above.\n{line}\nx - 1\nBelow."), (3, f"Yes. {long} So.\n***\n{line.upper()}"),
+             (4, f"Yes. {long} So.\nEnd.")]
+    cleaned = by_id(repeated_units.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {k: r["text"] for k, r in cleaned.items()} == {1: texts[0][1], 2: "Above.\nx - 1\nBelow.", 3: "Yes. So.\n", 4: "End."}
+
+
 def test_byte_pairs_equal_the_tokenizer(docs, nothing):
     from tokenizers import Tokenizer
 

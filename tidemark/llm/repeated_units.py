@@ -1,9 +1,10 @@
 """Removal of repeated passages by hashing lines.
 
-Each line is cut at sentence ends into units, so a passage is also found when
-it was pasted into running text. Units are normalised and digested, digests are
-grouped over the whole corpus, the earliest occurrence stays, and later ones are
-removed with their offsets in the original text retained.
+Every line with visible characters is a unit, however short. The longer
+sentences of a line are units too, so a passage is also found when it was pasted
+into running text. Units are normalised and digested, digests are grouped over
+the whole corpus, the earliest occurrence stays, and later ones are removed with
+their offsets in the original text retained.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.scratch import Scratch
@@ -23,16 +24,37 @@ NOT_WORD = re.compile(r"[\W_]+")
 UNITS_SCHEMA = "doc_id long, start int, stop int, digest_a long, digest_b long"
 
 
+def _words(text: str) -> tuple[str, int]:
+    """The words of ``text`` in lower case, and their number."""
+    words = NOT_WORD.sub(" ", text.lower()).strip()
+    return words, words.count(" ") + bool(words)
+
+
 def text_units(text: str, min_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """Start, end and 128-bit digest of every unit with at least ``min_words`` words.
+    """Start, end and 128-bit digest of every line, and of sentences with at least ``min_words`` words inside a line.
 
-    Case, punctuation and spacing do not count.
+    Case and spacing do not count, nor does punctuation from ``min_words`` words
+    on; in shorter lines it may be all that tells two apart (``x + 1``, ``x - 1``).
     """
-    for match in UNIT.finditer(text):
-        words = NOT_WORD.sub(" ", match[0].lower()).strip()
-        if words.count(" ") >= min_words - 1:
-            digest = xxhash.xxh3_128_digest(words.encode("utf-8", "surrogatepass"))
-            yield match.start(), match.end(), int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True)
+
+    def unit(start: int, stop: int, content: str) -> tuple[int, int, int, int]:
+        digest = xxhash.xxh3_128_digest(content.encode("utf-8", "surrogatepass"))
+        return start, stop, int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True)
+
+    start = 0
+    for line in text.split("\n"):
+        stop = min(start + len(line) + 1, len(text))
+        whole, n_words = _words(line)
+        if n_words >= min_words:
+            yield unit(start, stop, whole)
+            for match in UNIT.finditer(text, start, stop):
+                words, n_words = _words(match[0])
+                # A sentence with all words of its line is that line.
+                if n_words >= min_words and words != whole:
+                    yield unit(*match.span(), words)
+        elif line and not line.isspace():
+            yield unit(start, stop, "\n" + " ".join(line.lower().split()))
+        start = stop
 
 
 def repeated_units(docs: DataFrame, min_words: int = 10) -> DataFrame:
@@ -40,8 +62,10 @@ def repeated_units(docs: DataFrame, min_words: int = 10) -> DataFrame:
 
     ``doc_id``, ``start`` and ``stop`` (code points of the original text) say
     what to remove; ``first_doc_id`` and ``first_start`` say which occurrence
-    stays: the one with the smallest document id, then offset. NULL and empty
-    texts have no units. Rows that repeat id and text count as one occurrence.
+    stays: the one with the smallest document id, then offset. A repeated line and
+    the repeated sentences in it have a row each, so spans may lie in one another.
+    NULL and empty texts have no units. Rows that repeat id and text count as one
+    occurrence.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +87,11 @@ def repeated_units(docs: DataFrame, min_words: int = 10) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, min_words: int = 10) -> DataFrame:
-    """``docs`` with repeated units cut out, and ``removed``: their spans in the original text."""
-    spans = repeated_units(docs, min_words).where("doc_id is not null").groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed"))
+    """``docs`` with repeated units cut out, and ``removed``: their spans in the original text, without those inside others."""
+    spans = repeated_units(docs, min_words).where("doc_id is not null").groupBy("doc_id", "start").agg(F.max("stop").alias("stop"))
+    before = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("reached", F.coalesce(F.max("stop").over(before), F.lit(0))).where("stop > reached").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
     joined = docs.join(spans, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array().cast(spans.schema["removed"].dataType)))
     starts = F.concat(F.array(F.lit(0)), F.transform("removed", lambda s: s["stop"]))
     stops = F.concat(F.transform("removed", lambda s: s["start"]), F.array(F.length("text")))

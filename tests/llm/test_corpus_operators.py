@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -125,6 +126,14 @@ def test_licences(spark, docs):
     assert licence_rules.scan_licences(docs).count() == docs.count()
 
 
+def test_every_licence_rule_matches_its_own_sentences(spark):
+    notices = [" ".join(licence_rules.SENTENCES[k] for k in rule) for _, _, rule in licence_rules.RULES]
+    texts = [(width * 100 + k, textwrap.fill(notice, width, break_long_words=False, break_on_hyphens=False) + "\n\nOther text.")
+             for k, notice in enumerate(notices) for width in (1, 30, 60, 69, 72, 78, 5000)]
+    got = by_id(licence_rules.scan_licences(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {k: r["licences"] for k, r in got.items()} == {k: [licence_rules.RULES[k % 100][0]] for k, _ in texts}
+
+
 def left_over(texts, size):
     """Bytes not covered by a string of ``size`` bytes that starts earlier, per document."""
     seen, out = set(), {}

@@ -1,13 +1,16 @@
 """Licence recognition by known sentences and ordered rules.
 
 A text is cut into sentences, each is normalised (lower case, letters and digits
-only) and mapped to the identifier of a known licence sentence. The identifiers
-in text order are then matched against rules, each an ordered run of
-identifiers. Everything is a column expression within the document's row.
+only) and mapped to the identifier of a known licence sentence. Known sentences
+are cut the same way, and one with an end inside has an identifier for each
+part. The identifiers in text order are then matched against rules, each an
+ordered run of identifiers. Everything is a column expression within the document's row.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +56,25 @@ RULES = (
     ("CC0-1.0", "permissive", ("cc0-notice",)),
     ("all-rights-reserved", "restricted", ("reserved",)),
 )
-HINT = r"(?i)licen[sc]e|redistribut|permission|copyright|all rights reserved|released under|free software"
+HINT = r"(?i)licen[sc]e|redistribut|permission|copyright|all\s+rights\s+reserved|released\s+under|free\s+software"
+#: Where sentences end. The abbreviation before a version number (v. 2.0) ends none.
+SENTENCE_END = r"\r?\n|(?<=[.;:!?])(?!(?<=\b[vV]\.)\s+\d)\s+"
+#: Identifiers and texts of the parts of each known sentence, in order.
+PARTS = {key: {f"{key}/{n}" if n else key: part for n, part in enumerate(re.split(SENTENCE_END, sentence))}
+         for key, sentence in SENTENCES.items()}
+
+
+def wrapped_line() -> str:
+    """Pattern of a line break inside a sentence.
+
+    It stands between lower-case letters, after a comma, or between two words
+    that follow one another in a known sentence (``Public`` and ``License``).
+    """
+    space = r"[ \t]*\r?\n[ \t]*"
+    pairs = {pair for s in SENTENCES.values() for pair in zip(s.split(), s.split()[1:])}
+    known = [rf"(?<=(?<![\p{{L}}\p{{N}}]){re.escape(a)}){space}(?={re.escape(b)}(?![\p{{L}}\p{{N}}]))" for a, b in sorted(pairs)
+             if not ((a[-1].islower() or a[-1] == ",") and (b[0].islower() or b[0] == "("))]
+    return rf"(?=[ \t\r\n])(?:(?<=[\p{{Ll}},]){space}(?=[\p{{Ll}}(])|{'|'.join(known)})"
 
 
 def normalised(sentence: Column) -> Column:
@@ -63,12 +84,10 @@ def normalised(sentence: Column) -> Column:
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences in text order.
 
-    A line break inside a sentence (between two lower-case letters or after a
-    comma) is white space; any other ends it.
+    A line break inside a sentence is white space; any other ends it.
     """
-    joined = F.regexp_replace(text, r"(?<=[\p{Ll},])[ \t]*\r?\n[ \t]*(?=[\p{Ll}(])", " ")
-    sentences = F.split(joined, r"\r?\n|(?<=[.;:!?])\s+")
-    known = F.create_map(*[c for k, s in SENTENCES.items() for c in (normalised(F.lit(s)), F.lit(k))])
+    sentences = F.split(F.regexp_replace(text, wrapped_line(), " "), SENTENCE_END)
+    known = F.create_map(*[c for parts in PARTS.values() for k, s in parts.items() for c in (normalised(F.lit(s)), F.lit(k))])
     hinted = F.filter(sentences, lambda s: s.rlike(HINT) | s.rlike(r"(?i)^\W*you may not use"))
     return F.filter(F.transform(hinted, lambda s: F.element_at(known, normalised(s))), lambda i: i.isNotNull())
 
@@ -86,7 +105,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     rest = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))
     licences, kinds = [], []
     for name, kind, rule in RULES:
-        run = "|" + "||".join(rule) + "|"
+        run = "|" + "||".join(part for key in rule for part in PARTS[key]) + "|"
         licences.append(F.when(rest.contains(run), F.lit(name)))
         kinds.append(F.when(rest.contains(run), F.lit(kind)))
         rest = F.replace(rest, F.lit(run), F.lit("")) if len(rule) > 1 else rest

@@ -89,7 +89,18 @@ def test_near_duplicates_equal_brute_force(docs, nothing, size):
     assert near_duplicates.NearDuplicates(nothing).rows().count() == 0
 
 
-def test_large_group_of_near_copies_keeps_links_beyond_the_centres(spark):
+def test_bucket_of_unlike_texts_is_compared_in_bounded_groups(spark):
+    members = spark.range(5000).selectExpr("7L bucket", "5000L size", "4999L asking", "id node", "id component", "0L main")
+    groups = near_duplicates.pairs_of_blocks(members).groupBy("bucket", "asking_block", "block")
+    sizes = groups.agg(F.sum(F.col("asks").cast("int")).alias("asks"), F.count(F.lit(1)).alias("n"),
+                       F.sum((~F.col("asks")).cast("long")).alias("asked")).toPandas()
+    assert (sizes.asks * sizes.asked).sum() == 4999 * 5000
+    assert sizes.n.max() < 2.4 * near_duplicates.BLOCK_MEMBERS
+
+
+@pytest.mark.parametrize("block_members", [1024, 8])
+def test_large_group_of_near_copies_keeps_links_beyond_the_centres(spark, monkeypatch, block_members):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block_members)
     # Every copy changes its own words, so copies are closer to the original than to one another.
     words = [f"w{k}" for k in range(200)]
     texts = [(0, " ".join(words))]

@@ -7,8 +7,9 @@
 3. A bucket does not emit all its pairs: its members are compared with a few
    centres. Pairs pass a check of signatures, then of the full sets.
 4. Links are joined to components. Where a bucket still holds several, every
-   member outside its main component is compared with all members, in blocks
-   that emit only links. No bucket, however large, is capped.
+   member outside its main component is compared with all members. Both sides
+   are dealt to blocks, a task compares two blocks and emits only links, so no
+   bucket, however large, is capped or held in one place.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.scratch import Scratch, if_small
 
-#: Members of a bucket that one task compares with those outside the main component.
+#: About so many members of a bucket make a block; a task compares two blocks.
 BLOCK_MEMBERS = 1024
 
 
@@ -116,6 +117,28 @@ def full_sets(docs: DataFrame, wanted: DataFrame, method: MinHash) -> DataFrame:
     return sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
+def pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """Members of buckets, once for each pair of blocks (``asking_block``, ``block``) that needs them.
+
+    ``members`` has ``bucket``, its ``size``, the number ``asking`` of its members
+    outside the component ``main``, ``node`` and ``component``. Rows that ask
+    (``asks``) are compared with the others of their pair of blocks.
+    """
+    blocks, asking_blocks = (F.ceil(F.col(c) / BLOCK_MEMBERS) for c in ("size", "asking"))
+
+    def own(count: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), count)
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    asked = members.select("bucket", each(asking_blocks).alias("asking_block"), own(blocks).alias("block"),
+                           "node", "component", F.lit(False).alias("asks"))
+    asking = members.where("component <> main").select("bucket", own(asking_blocks).alias("asking_block"), each(blocks).alias("block"),
+                                                       "node", "component", F.lit(True).alias("asks"))
+    return asked.union(asking)
+
+
 class NearDuplicates:
     """Components of near-duplicate rows of ``docs`` (columns ``doc_id`` and ``text``)."""
 
@@ -153,17 +176,14 @@ class NearDuplicates:
         labelled = buckets.where(F.col("size") > self.method.centres).join(components, "node", "left")
         labelled = labelled.select("bucket", "size", "node", F.coalesce("component", "node").alias("component"))
         shares = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        main = shares.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+        main = shares.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"),
+                                            (F.sum("n") - F.max("n")).alias("asking"))
         several = self.scratch.keep(labelled.join(main.where("parts > 1").drop("parts"), "bucket"), "several")
         nodes = several.select(F.col("node").alias("set_id")).distinct()
         wanted = self.scratch.keep(self.classes.select("set_id", "first_doc").join(nodes, "set_id", "left_semi"), "wanted_several")
         short = full_sets(self.docs, wanted, self.method).select(
             F.col("set_id").alias("node"), F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")).alias("shingles"))
         short = self.scratch.keep(short, "short_sets")
-        blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
-        members = several.select("bucket", F.pmod(F.xxhash64("node"), blocks).alias("block"), "node", "component", F.lit(False).alias("asks"))
-        asking = several.where("component <> main").select(
-            "bucket", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), "node", "component", F.lit(True).alias("asks"))
 
         def alike(table: pa.Table) -> pa.Table:
             sets = table.column("shingles").combine_chunks()
@@ -182,7 +202,7 @@ class NearDuplicates:
             a, b = zip(*found) if found else ((), ())
             return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-        pairs = members.union(asking).join(short, "node").groupBy("bucket", "block").applyInArrow(alike, "a long, b long")
+        pairs = pairs_of_blocks(several).join(short, "node").groupBy("bucket", "asking_block", "block").applyInArrow(alike, "a long, b long")
         return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def _confirmed(self, pairs: DataFrame, step: int) -> DataFrame:

@@ -46,8 +46,8 @@ class JaccardJoin:
 
     words: int = 5
     percent: int = 80
-    sample_texts: int = 20_000
-    common_texts: int = 20
+    sample_texts: int = 4000
+    common_texts: int = 4
     sets: MinHash = field(init=False)
 
     def __post_init__(self):
@@ -139,7 +139,9 @@ class NgramJoin:
         sizes = self.classes.select("set_id", "size")
         a, b = (sizes.select(F.col("set_id").alias(c), F.col("size").alias(f"size_{c}")) for c in "ab")
         outside = F.greatest(self.join.rest(F.col("size_a")), self.join.rest(F.col("size_b")))
-        chance = F.col("overlap") + outside >= self.join.least_overlap(F.col("size_a"), F.col("size_b"))
+        # Neither the smaller row nor what the product left out may be too small for the overlap needed.
+        most = F.least(F.col("overlap") + outside, "size_a", "size_b")
+        chance = most >= self.join.least_overlap(F.col("size_a"), F.col("size_b"))
         likely = self.scratch.keep(pairs.join(a, "a").join(b, "b").where(chance).select("a", "b"), f"likely_{name}")
         nodes = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
         wanted = self.scratch.keep(self.classes.select("set_id", "first_doc").join(nodes, "set_id", "left_semi"), f"wanted_{name}")

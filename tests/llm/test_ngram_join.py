@@ -45,6 +45,7 @@ def components(texts, size, percent):
 @pytest.mark.parametrize("size, percent, common", [(5, 80, 20), (2, 60, 3)])
 def test_components_equal_all_pairs(spark, monkeypatch, size, percent, common):
     monkeypatch.setattr(nj, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(nj, "WIDE_COLUMN", 3)
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'x' AS size", "1 AS set_id", "text AS columns")
     got = nj.NgramJoin(docs.repartition(5), nj.JaccardJoin(size, percent, common_texts=common)).rows().collect()

@@ -12,6 +12,8 @@ product is never formed:
   together, and the product is then formed between rows that are still apart, in
   blocks of bounded width. Overlaps are summed per pair, and a pair goes as soon
   as its sum and the columns outside the product cannot reach the wanted size.
+* In columns with many rows, a pair enters the product only if the rows' outlines
+  allow it: bitmaps that show at least some of what one row has and the other lacks.
 
 Pairs left are compared on all their n-grams, so the result is exact.
 """
@@ -33,6 +35,9 @@ from tidemark.llm.scratch import Scratch
 
 #: A column's rows are dealt to blocks of about this many.
 BLOCK_ROWS = 512
+#: Columns with more rows than this compare outlines, of so many 64-bit numbers.
+WIDE_COLUMN = 16
+OUTLINE_NUMBERS = 16
 
 
 @dataclass(frozen=True)
@@ -57,9 +62,9 @@ class JaccardJoin:
         """Columns of a row that stay outside the product."""
         return F.ceil(size * self.percent / 100) - 1
 
-    def least_overlap(self, a: Column, b: Column) -> Column:
-        """The overlap that two rows of these sizes need to be alike."""
-        return F.ceil((a + b) * self.percent / (100 + self.percent))
+    def possible(self, overlap: Column, a: Column, b: Column) -> Column:
+        """Whether rows of sizes ``a`` and ``b`` that share at most ``overlap`` columns can be alike."""
+        return F.least(overlap, a, b) >= F.ceil((a + b) * self.percent / (100 + self.percent))
 
 
 def common_ngrams(docs: DataFrame, join: JaccardJoin) -> np.ndarray:
@@ -80,18 +85,34 @@ def common_ngrams(docs: DataFrame, join: JaccardJoin) -> np.ndarray:
     return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
 
 
+def outline(ngrams: np.ndarray) -> list[int]:
+    """A bitmap of the n-grams by the low bits of their hashes."""
+    bits = np.zeros(64 * OUTLINE_NUMBERS, np.uint8)
+    bits[(ngrams % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64).tolist()
+
+
+def most_shared(a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
+    """The most columns that two rows can share by their outlines: each bit only one of them has is a column the other lacks."""
+    def lacking(x: Column, y: Column) -> Column:
+        return sum((F.bit_count(F.get(x, F.lit(k)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(k))))) for k in range(OUTLINE_NUMBERS)), F.lit(0))
+
+    return F.least(size_a - lacking(a, b), size_b - lacking(b, a))
+
+
 def matrix_rows(docs: DataFrame, join: JaccardJoin, common: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and the first ``columns`` of every text's row."""
+    """``doc_id``, ``n_shingles``, ``set_id``, ``outline`` and the first ``columns`` of every text's row."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = shared.value
         for batch in batches:
-            sizes, ids, columns = [], [], []
+            sizes, ids, outlines, columns = [], [], [], []
             for text in batch.column("text").to_pylist():
                 ngrams = join.sets.shingles(text)
                 sizes.append(len(ngrams))
                 ids.append(xxhash.xxh3_64_intdigest(ngrams.tobytes()) - (1 << 63) if len(ngrams) else None)
+                outlines.append(outline(ngrams))
                 if len(last) and len(ngrams):
                     late = last[np.minimum(np.searchsorted(last, ngrams), len(last) - 1)] == ngrams
                     ngrams = np.concatenate([ngrams[~late], ngrams[late]])
@@ -100,25 +121,31 @@ def matrix_rows(docs: DataFrame, join: JaccardJoin, common: np.ndarray) -> DataF
             offsets = np.concatenate([[0], np.cumsum([len(c) for c in columns])]).astype(np.int32)
             values = np.concatenate([np.array([], np.uint64), *columns]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, values)],
-                ["doc_id", "n_shingles", "set_id", "columns"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(outlines, pa.list_(pa.int64())), pa.ListArray.from_arrays(offsets, values)],
+                ["doc_id", "n_shingles", "set_id", "outline", "columns"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        build, "doc_id long, n_shingles long, set_id long, columns array<long>")
+        build, "doc_id long, n_shingles long, set_id long, outline array<long>, columns array<long>")
 
 
-def blocked_pairs(cells: DataFrame) -> DataFrame:
+def blocked_pairs(cells: DataFrame, join: JaccardJoin) -> DataFrame:
     """Overlaps of rows ``a`` and ``b`` in different components, summed over the ``cells`` of the product.
 
     ``cells`` has a ``column``, its ``rows`` and ``main`` component, and a row
-    (``node``) with its ``component``. Rows of the main component meet the
-    others only. Each row of a column has one block, which all the others visit.
+    (``node``) with its ``component`` and, in wide columns, ``size`` and
+    ``outline``. Rows of the main component meet the others only. Each row of a
+    column has one block, which all the others visit.
     """
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
     homes = cells.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     visitors = cells.where("component <> main").select(
-        "column", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), F.col("node").alias("visitor"), F.col("component").alias("from"))
-    met = homes.join(visitors, ["column", "block"]).where("component <> from and (component = main or node < visitor)")
+        "column", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), F.col("node").alias("visitor"),
+        F.col("component").alias("from"), F.col("size").alias("other_size"), F.col("outline").alias("other_outline")).alias("v")
+    shared = most_shared(F.col("outline"), F.col("size"), F.col("other_outline"), F.col("other_size"))
+    met = homes.alias("h").join(visitors, (F.col("h.column") == F.col("v.column")) & (F.col("h.block") == F.col("v.block"))
+                                & (F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("visitor")))
+                                & (F.col("size").isNull() | join.possible(shared, F.col("size"), F.col("other_size"))))
     return met.groupBy(F.least("node", "visitor").alias("a"), F.greatest("node", "visitor").alias("b")).agg(F.count(F.lit(1)).alias("overlap"))
 
 
@@ -131,18 +158,19 @@ class NgramJoin:
         #: One row per text, and one per distinct set of n-grams.
         self.texts = self.scratch.keep(matrix_rows(docs, join, common_ngrams(docs, join)), "texts")
         self.classes = self.scratch.keep(self.texts.where("set_id is not null").groupBy("set_id").agg(
-            F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("size"), F.max("columns").alias("columns")), "classes")
+            F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("size"),
+            F.max("outline").alias("outline"), F.max("columns").alias("columns")), "classes")
         self.components = self._components()
 
     def _alike(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose ``overlap`` in the product leaves a chance and whose full sets are alike."""
-        sizes = self.classes.select("set_id", "size")
-        a, b = (sizes.select(F.col("set_id").alias(c), F.col("size").alias(f"size_{c}")) for c in "ab")
-        outside = F.greatest(self.join.rest(F.col("size_a")), self.join.rest(F.col("size_b")))
-        # Neither the smaller row nor what the product left out may be too small for the overlap needed.
-        most = F.least(F.col("overlap") + outside, "size_a", "size_b")
-        chance = most >= self.join.least_overlap(F.col("size_a"), F.col("size_b"))
-        likely = self.scratch.keep(pairs.join(a, "a").join(b, "b").where(chance).select("a", "b"), f"likely_{name}")
+        rows = self.classes.select("set_id", "size", "outline")
+        a, b = (rows.select(*[F.col(c).alias(f"{c}_{side}") for c in rows.columns]) for side in "ab")
+        size_a, size_b = F.col("size_a"), F.col("size_b")
+        outside = F.greatest(self.join.rest(size_a), self.join.rest(size_b))
+        shared = F.least(F.col("overlap") + outside, most_shared(F.col("outline_a"), size_a, F.col("outline_b"), size_b))
+        likely = pairs.join(a, F.col("a") == F.col("set_id_a")).join(b, (F.col("b") == F.col("set_id_b")) & self.join.possible(shared, size_a, size_b))
+        likely = self.scratch.keep(likely.select("a", "b"), f"likely_{name}")
         nodes = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
         wanted = self.scratch.keep(self.classes.select("set_id", "first_doc").join(nodes, "set_id", "left_semi"), f"wanted_{name}")
         sets = self.scratch.keep(full_sets(self.docs, wanted, self.join.sets), f"sets_{name}")
@@ -164,7 +192,9 @@ class NgramJoin:
         parts = placed.groupBy("column", "component").agg(F.count(F.lit(1)).alias("n"))
         apart = parts.groupBy("column").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
         apart = self.scratch.keep(placed.join(apart.where("parts > 1").drop("parts"), "column"), "apart")
-        more = self._alike(blocked_pairs(apart), "more")
+        outlines = self.classes.select("set_id", "size", "outline")
+        apart = apart.join(outlines, (F.col("node") == F.col("set_id")) & (F.col("rows") > WIDE_COLUMN), "left").drop("set_id")
+        more = self._alike(blocked_pairs(apart, self.join), "more")
         # A component stands for its links, as a star around its smallest node.
         stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
         return connected_components(stars.union(more), self.scratch, "all")

@@ -250,6 +250,20 @@ def test_byte_pairs_equal_the_tokenizer(docs, nothing):
     assert byte_pairs.encode_texts(nothing, path).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    """Ids and whole rows may repeat; brute force decides which texts belong together."""
+    pick = random.Random(5)
+    texts = [prose(40 + k, pick.choice([30, 90, 200])) for k in range(12)]
+    table = [(k, t) for k, t in enumerate(texts)] + [(100 + k, t + " end") for k, t in enumerate(texts[:6])]
+    table += [table[0], table[3], (5, prose(90, 50)), (None, texts[7]), (None, prose(91, 50)), (200, None), (201, ""), (201, "")]
+    docs = spark.createDataFrame(table, "doc_id long, text string").withColumn("row", F.lit("own")).repartition(3)
+    kept = near_duplicates.NearDuplicates(docs).kept_documents()
+    assert kept.columns == docs.columns
+    rest = [(5, prose(90, 50)), (None, prose(91, 50)), (200, None), (201, ""), (201, "")]
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        map(str, spark.createDataFrame(table[:12] + rest, "doc_id long, text string").collect()))
+
+
 def test_pipeline_stages_handle_odd_and_empty_tables(spark, docs, nothing, data_root):
     import corpus_pipeline
 

@@ -74,8 +74,8 @@ class MinHash:
 
 
 def set_rows(docs: DataFrame, method: MinHash) -> DataFrame:
-    """``doc_id``, size and digest of each text's shingle set, its signature and its bands."""
-    schema = "doc_id long, n_shingles long, set_id long, signature binary, bands array<long>"
+    """``doc_id``, ``row_id``, size and digest of each text's shingle set, its signature and its bands."""
+    schema = "doc_id long, row_id long, n_shingles long, set_id long, signature binary, bands array<long>"
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,11 +92,16 @@ def set_rows(docs: DataFrame, method: MinHash) -> DataFrame:
                 bands.append([xxhash.xxh3_64_intdigest(band.tobytes(), k) - (1 << 63)
                               for k, band in enumerate(minima.reshape(method.bands, method.rows))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                [batch.column("doc_id"), batch.column("row_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                  pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "signature", "bands"])
+                ["doc_id", "row_id", "n_shingles", "set_id", "signature", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(build, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_id().alias("row_id")).mapInArrow(build, schema)
+
+
+def row_id() -> Column:
+    """Tells rows apart by id and text, as either may repeat."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, method: MinHash) -> DataFrame:
@@ -236,25 +241,40 @@ class NearDuplicates:
         stars = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         return connected_components(stars.union(more), self.scratch, "components1")
 
+    def _labels(self) -> DataFrame:
+        """``component_id`` of every class."""
+        classes = self.classes.select("set_id", "first_doc").join(
+            self.components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        least = classes.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+        return classes.join(least, "component").select("set_id", "component", "component_id")
+
     def rows(self) -> DataFrame:
         """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
         ``component_id`` is the smallest id in reach. Texts without words are
         linked with nothing. Rows that repeat an id and its text are both kept.
         """
-        classes = self.classes.select("set_id", "first_doc").join(
-            self.components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        least = classes.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-        labels = classes.join(least, "component").select("set_id", "component_id")
         sets = self.sets.select("doc_id", "n_shingles", "set_id")
-        linked = sets.where("set_id is not null").join(labels, "set_id").select("doc_id", "n_shingles", "component_id")
+        linked = sets.where("set_id is not null").join(self._labels(), "set_id").select("doc_id", "n_shingles", "component_id")
         alone = sets.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
         return linked.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
     def kept_documents(self) -> DataFrame:
-        """The rows of ``docs`` that stay: one document of each component."""
-        dropped = self.scratch.keep(self.rows().where("not kept and doc_id is not null").select("doc_id").distinct(), "dropped")
-        return self.docs.join(if_small(dropped), "doc_id", "left_anti").select(*self.docs.columns)
+        """One row of ``docs`` for each component, that with the smallest id, and all texts without words.
+
+        Rows are told apart by id and text: a repeated row stays once, and
+        unlike texts under one id stay both.
+        """
+        members = self.sets.where("set_id is not null").select("doc_id", "row_id", "set_id").join(self._labels(), "set_id")
+        members = self.scratch.keep(members.groupBy("component", "row_id").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("place"), F.count(F.lit(1)).alias("rows")), "members")
+        first = members.groupBy("component").agg(F.min("place")["row_id"].alias("first"))
+        judged = members.join(first, "component").select("row_id", "rows", (F.col("row_id") == F.col("first")).alias("stays"))
+        judged = self.scratch.keep(judged.where("not stays or rows > 1"), "judged")
+        docs = self.docs.select(F.struct(*[F.col(c) for c in self.docs.columns]).alias("row"), row_id().alias("row_id"))
+        single = docs.join(if_small(judged.select("row_id")), "row_id", "left_anti")
+        repeated = docs.join(if_small(judged.where("stays").select("row_id")), "row_id", "left_semi").groupBy("row_id").agg(F.any_value("row").alias("row"))
+        return single.select("row.*").union(repeated.select("row.*"))
 
 
 def near_duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

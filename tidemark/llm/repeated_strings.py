@@ -33,9 +33,9 @@ from tidemark.llm.scratch import Scratch
 
 #: Bytes of the strings whose hashes are anchors.
 ANCHOR_BYTES = 32
-CHUNK_BYTES = 1 << 21
-TASK_SEGMENTS = 1 << 21
-BUCKET_BYTES = 1 << 25
+CHUNK_BYTES = 1 << 19
+TASK_SEGMENTS = 1 << 18
+BUCKET_BYTES = 1 << 24
 BUCKET_SEGMENTS = 20_000
 UNKNOWN_DOC = (1 << 63) - 1
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import new_run_folder
 
+#: Texts may be long, so Python workers take fewer rows at a time than usual.
+ROWS_PER_BATCH = 2000
+
 
 class Scratch:
     """Writes a frame once and reads it back.
@@ -17,6 +20,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
         self.folder = new_run_folder(spark, job)
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:

@@ -19,14 +19,14 @@ def plan(df) -> str:
 def test_classifications_run_in_the_jvm(spark, sf001):
     t = TripBuild(spark, sf001)
     i = IncidentBuild(spark, sf001)
-    for df in (tr.classify(t.bronze, t.codes, t.zones), inc.classify(i.bronze, i.services)):
+    for df in (tr.outcomes(t.bronze, t.codes, t.zones), inc.classify(i.bronze, i.services)):
         text = plan(df)
         assert not any(node in text for node in PYTHON_NODES)
 
 
 def test_trip_copies_are_counted_before_the_shuffle(spark, sf001):
     t = TripBuild(spark, sf001)
-    text = plan(tr.classify(t.bronze, t.codes, t.zones))
+    text = plan(tr.outcomes(t.bronze, t.codes, t.zones))
     assert "partial_count" in text and "SortAggregate" not in text
 
 

@@ -37,7 +37,7 @@ def classify(spark, catalogues, rows):
     schema = DECLARED.simpleString()[7:-1] + ",_source_file string,_source_period date,_loaded_at timestamp,_ingestion_id string"
     raw = spark.createDataFrame(full, schema)
     codes, zones = catalogues
-    return tr.classify(tr.bronze_view(raw), codes, zones).collect()
+    return tr.classified(tr.outcomes(tr.bronze_view(raw), codes, zones)).collect()
 
 
 @pytest.mark.parametrize("change, reason", [

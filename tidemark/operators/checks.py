@@ -10,6 +10,7 @@ warnings through.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -17,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger(__name__)
+
 RESULT_SCHEMA = "table_name string, test_name string, column_name string, severity string, failures bigint"
 
 
@@ -102,6 +105,13 @@ def run_tests(df: DataFrame, tests: Sequence[Test]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def report(warnings: list[dict]) -> list[dict]:
+    """Log failing warnings and return them."""
+    for w in warnings:
+        LOG.warning("%s.%s fails %s in %s rows", w["table_name"], w["column_name"], w["test_name"], w["failures"])
+    return warnings
+
+
 def gate(results: DataFrame) -> list[dict]:
     """Collect the (small) result table; raise if an error-severity test failed.
 

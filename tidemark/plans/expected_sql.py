@@ -1,9 +1,9 @@
 """Expected results as SQL for DuckDB, one ``.sql`` file per query in ``sql/``.
 
 The SQL states what a query returns over the input tables registered as views
-under their own names; it is used to test the Spark jobs. Files whose name
-starts with ``_`` hold a shared row definition that other files include as
-``{_name}``. Run stamps (processing times) are left out of the SQL.
+under their own names; it is used to test the Spark jobs. A file includes
+another one as ``{name}``; those whose name starts with ``_`` only serve that.
+Run stamps (processing times) are left out of the SQL.
 """
 
 from __future__ import annotations
@@ -26,5 +26,5 @@ def _render(text: str, parts: dict[str, str]) -> str:
 
 def expected_sql() -> dict[str, str]:
     files = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
-    parts = {name: text for name, text in files.items() if name.startswith("_")}
+    parts = dict(files)
     return {name: _render(text, parts) for name, text in files.items() if not name.startswith("_")}

@@ -51,6 +51,32 @@ def high_demand_label(panel: DataFrame, cutoff: dt.date = CUTOFF, horizons=HORIZ
     return out.select(*cols)
 
 
+TRAINING_COLUMNS = [
+    "canton_codigo", "fecha", "split", "dia_semana", "mes", "es_fin_de_semana", "es_feriado", "es_vispera_feriado", "es_post_feriado",
+    "n_emergencias", "n_lag_1", "n_lag_7", "n_lag_14", "n_lag_28", "n_media_7d", "n_media_28d", "y_3", "y_7"]
+
+
+def last_training_day(cutoff: dt.date, horizons=HORIZONS) -> dt.date:
+    """The last day whose labels look no further than ``cutoff``."""
+    return cutoff - dt.timedelta(days=max(horizons))
+
+
+def demand_training_set(panel: DataFrame, cutoff: dt.date = CUTOFF, horizons=HORIZONS) -> DataFrame:
+    """Past-only features and labels, split by time into ``train``, ``test`` and ``score`` (days whose outcome is not known yet).
+
+    The days between the last training day and the cut-off belong to no split,
+    as their labels look past it. Undelimited zones and days without a full
+    history are left out, and so are training days of badly covered months.
+    """
+    day, outcome = F.col("fecha"), F.col(f"n_t_mas_{max(horizons)}")
+    split = (F.when(day <= F.lit(last_training_day(cutoff, horizons)), F.when(~F.col("mes_cobertura_sospechosa"), "train"))
+             .when(day > F.lit(cutoff), F.when(outcome.isNotNull(), "test").otherwise("score")))
+    labels = high_demand_label(panel, cutoff, horizons).select("canton_codigo", "fecha", *[f"y_{h}" for h in horizons])
+    usable = panel.withColumn("split", split).where(
+        "split is not null and not es_zona_no_delimitada and n_lag_28 is not null and n_media_28d is not null")
+    return usable.join(labels, ["canton_codigo", "fecha"]).select(*TRAINING_COLUMNS)
+
+
 FEATURES = ["n_emergencias", "n_lag_1", "n_lag_7", "n_lag_14", "n_lag_28", "n_media_7d", "n_media_28d",
             "dia_semana", "mes", "f_feriado", "f_fin_de_semana", "f_vispera", "f_post", "tasa_100k"]
 
@@ -68,7 +94,7 @@ def feature_frame(panel: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def demand_forecast(panel: DataFrame, cutoff: dt.date = CUTOFF, horizons=HORIZONS) -> DataFrame:
-    """Train on labelled days up to ``cutoff``; score every later day.
+    """Train on days whose labels are known by ``cutoff``; score every later day.
 
     Returns (canton_codigo, fecha, horizon, probability, predicted, actual).
     """
@@ -77,7 +103,7 @@ def demand_forecast(panel: DataFrame, cutoff: dt.date = CUTOFF, horizons=HORIZON
     scored = []
     for h in horizons:
         label = f"y_{h}"
-        train = data.where((F.col("fecha") <= F.lit(cutoff)) & F.col(label).isNotNull()).withColumn(
+        train = data.where((F.col("fecha") <= F.lit(last_training_day(cutoff, horizons))) & F.col(label).isNotNull()).withColumn(
             "label", F.col(label).cast("double"))
         model = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
@@ -107,5 +133,9 @@ def high_demand_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return high_demand_label(IncidentBuild(spark, tables_dir).panel)
 
 
+def demand_training_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand_training_set(IncidentBuild(spark, tables_dir).panel)
+
+
 def demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand_forecast(IncidentBuild(spark, tables_dir).panel)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
@@ -21,6 +21,7 @@ from tidemark.operators.periods import missing_periods, reconcile
 from tidemark.operators.profile import label_variants, null_profile, repeat_profile, share_by, value_counts
 from tidemark.operators.ranking import top_n
 from tidemark.plans import incidents as inc
+from tidemark.plans import incremental
 from tidemark.session import new_run_folder, prepare
 from tidemark.sources.store import Store
 from tidemark.sources.tables import TableFolder
@@ -44,6 +45,8 @@ class IncidentBuild:
         self.store = store or Store(spark, new_run_folder(spark, "incidents"))
         self.run_at = run_at or utc_now()
         self._bronze = bronze
+        #: Failing checks that did not stop the run.
+        self.warnings: list[dict] = []
 
     # inputs -----------------------------------------------------------------
     @cached_property
@@ -63,12 +66,9 @@ class IncidentBuild:
         return self.tables.read("public_holidays")
 
     # helpers ------------------------------------------------------------------
-    def _write_periods(self, name: str, df: DataFrame, periods=None, cluster_by=()) -> DataFrame:
-        from tidemark.plans.incremental import record_mark
-
-        self.store.replace_periods(name, df, "source_period", periods, cluster_by)
-        record_mark(self, [name])
-        return self.store.read(name, df.columns, df.schema)
+    @cached_property
+    def bronze_versions(self) -> incremental.Versions:
+        return incremental.raw_versions(self.bronze)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         return self.store.stage(name, df)
@@ -83,11 +83,7 @@ class IncidentBuild:
     def refreshed_periods(self) -> list | None:
         """On a store that already holds silver, refresh only the months
         loaded since its newest processed load (None on a fresh store)."""
-        if not self.store.exists("silver_emergencias"):
-            return None
-        from tidemark.plans.incremental import refresh_incident_rows
-
-        return refresh_incident_rows(self)
+        return incremental.refresh_incident_rows(self) if self.store.exists("silver_emergencias") else None
 
     def _stored(self, name: str, columns: list[str]) -> DataFrame:
         return self.store.read(name, columns)
@@ -96,13 +92,13 @@ class IncidentBuild:
     def silver(self) -> DataFrame:
         if self.refreshed_periods is not None and self.store.exists("silver_emergencias"):
             return self._stored("silver_emergencias", inc.SILVER_COLUMNS)
-        return self._write_periods("silver_emergencias", inc.silver(self.classified, self.run_at))
+        return incremental.write_all(self, "silver_emergencias", inc.silver(self.classified, self.run_at), None)
 
     @cached_property
     def quarantine(self) -> DataFrame:
         if self.refreshed_periods is not None and self.store.exists("emergencias_rechazadas"):
             return self._stored("emergencias_rechazadas", inc.QUARANTINE_COLUMNS)
-        return self._write_periods("emergencias_rechazadas", inc.quarantine(self.classified, self.run_at))
+        return incremental.write_all(self, "emergencias_rechazadas", inc.quarantine(self.classified, self.run_at), None)
 
     @cached_property
     def coverage(self) -> DataFrame:
@@ -133,11 +129,9 @@ class IncidentBuild:
     def fact(self) -> DataFrame:
         self.silver
         if self.store.exists("fct_emergencias"):
-            from tidemark.plans.incremental import refresh_incident_fact
-
-            refresh_incident_fact(self)
+            incremental.refresh_incident_fact(self)
             return self._stored("fct_emergencias", inc.FACT_COLUMNS)
-        return self._write_periods("fct_emergencias", inc.fact(self.silver, self.run_at), cluster_by=["fecha_key"])
+        return incremental.write_all(self, "fct_emergencias", inc.fact(self.silver, self.run_at), "silver_emergencias", ["fecha_key"])
 
     @cached_property
     def slugs(self) -> list[tuple[int, str]]:
@@ -148,21 +142,29 @@ class IncidentBuild:
 
     @cached_property
     def panel_validation(self) -> DataFrame:
-        """Validate a staged panel, append the results to the log, and publish
-        the panel only when every check passed."""
-        staged = self._write("obt_canton_dia_staging", self.build_panel())
-        results = inc.validate_panel(staged, self.fact, self.cantons, self.run_at)
-        results = self._write("validation_results_" + self.run_at.strftime("%Y%m%dT%H%M%S"), results)
-        self.store.append("obt_validaciones", results)
+        """The checks of this run's panel, which is published or stops the run."""
+        results = self.offer_panel(self.build_panel())
         failed = results.where(~F.col("ok")).count()
         if failed:
             raise PanelValidationFailed(f"{failed} panel checks failed; the published panel was kept")
-        self.store.overwrite("obt_canton_dia", staged)
+        return results.drop("published")
+
+    def offer_panel(self, panel: DataFrame) -> DataFrame:
+        """Check ``panel`` against this run's fact and cantons, log the results, and publish it only if all passed."""
+        staged = self._write("obt_canton_dia_staging", panel)
+        checks = inc.validate_panel(staged, self.fact, self.cantons, self.run_at)
+        good = checks.agg(F.bool_and("ok").alias("published"))
+        results = self._write(f"validation_results_{self.run_at:%Y%m%dT%H%M%S%f}", checks.crossJoin(good))
+        self.store.append("obt_validaciones", results)
+        if results.where("not published").isEmpty():
+            self.store.overwrite("obt_canton_dia", staged)
         return results
 
     def validation_history(self) -> DataFrame:
-        """Every logged panel check of this store, newest run first."""
-        return self.store.read("obt_validaciones").orderBy(F.desc("run_at"), "check_name")
+        """Every logged panel check of this store, with ``run_no`` from 1 in order of time."""
+        log = self.store.read("obt_validaciones")
+        runs = log.select("run_at").distinct().withColumn("run_no", F.row_number().over(Window.orderBy("run_at")))
+        return log.join(runs, "run_at").select("run_no", "check_name", "esperado", "obtenido", "ok", "published", "run_at")
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -261,8 +263,8 @@ class IncidentBuild:
         return out
 
     def run(self) -> DataFrame:
-        """Whole transform with checks: an error stops the run, warnings pass."""
-        ck.gate(self.star_tests().unionByName(self.assertion_tests()))
+        """Whole transform with checks. An error stops the run; warnings are logged and kept in ``warnings``."""
+        self.warnings = ck.report(ck.gate(self.star_tests().unionByName(self.assertion_tests())))
         self.panel
         return self.table_counts()
 
@@ -448,6 +450,10 @@ def holiday_effect_by_service_job(spark: SparkSession, tables_dir: str) -> DataF
     return inc.holiday_effect_by_service(b.fact, b.holidays, b.services)
 
 
+def incident_subtype_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.subtype_drift(IncidentBuild(spark, tables_dir).silver)
+
+
 def top_subtypes_per_canton_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = IncidentBuild(spark, tables_dir).silver
     counts = s.groupBy("canton_codigo", "servicio_id", "subtipo").agg(F.count(F.lit(1)).alias("eventos"))

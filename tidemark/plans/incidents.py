@@ -430,6 +430,33 @@ def holiday_effect_by_service(fact_df: DataFrame, holidays: DataFrame, services:
         F.when(mean_norm != 0, mean_hol / mean_norm).cast("double").alias("ratio"))
 
 
+def subtype_drift(silver_df: DataFrame) -> DataFrame:
+    """Per month with events: subtypes in use, new ones, those gone since the month before, and the new ones' share of events.
+
+    A subtype is new in the first month that has it, so one that returns after a pause is not.
+    """
+    used = silver_df.groupBy("source_period", "subtipo").agg(F.count(F.lit(1)).alias("n"))
+    since = used.groupBy("subtipo").agg(F.min("source_period").alias("since"))
+    fresh = F.col("since") == F.col("source_period")
+    months = used.join(since, "subtipo").groupBy("source_period").agg(
+        F.count(F.lit(1)).alias("subtipos"), F.count_if(fresh).alias("nuevos"),
+        F.round(100.0 * F.sum(F.when(fresh, F.col("n")).otherwise(0)) / F.sum("n"), 3).alias("pct_eventos_nuevos"))
+    following = months.select("source_period", F.lead("source_period").over(Window.orderBy("source_period")).alias("next"))
+    due = used.join(following, "source_period").select(F.col("next").alias("source_period"), "subtipo")
+    gone = due.join(used, ["source_period", "subtipo"], "left_anti").groupBy("source_period").agg(F.count(F.lit(1)).alias("desaparecidos"))
+    return months.join(gone, "source_period", "left").fillna(0, ["desaparecidos"]).select(
+        "source_period", "subtipos", "nuevos", "desaparecidos", "pct_eventos_nuevos")
+
+
+def republication_impact(loaded: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Valid events per file, canton and service in the ``loaded`` version and the ``waiting`` one (both classified)."""
+    keys = ["source_file", "canton_codigo", "servicio_id"]
+    sides = [df.where("rejection_reason is null").groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+             for df, name in ((loaded, "eventos_antes"), (waiting, "eventos_despues"))]
+    both = sides[0].join(sides[1], keys, "full").fillna(0, ["eventos_antes", "eventos_despues"])
+    return both.select(*keys, "eventos_antes", "eventos_despues", (F.col("eventos_despues") - F.col("eventos_antes")).alias("diferencia"))
+
+
 def population_long(wide: DataFrame, keys: list[str], year_columns: dict[int, str], sex_col: str = "sexo") -> DataFrame:
     """Per-sex rows with one column per year -> one row per key and year with
     the sexes summed; (key, year) pairs with no value at all are dropped."""

@@ -1,5 +1,5 @@
 -- Dense canton x day panel with volumes per service, calendar, population and features (shared part).
-WITH f AS ({_incident_fact}), c AS ({_dim_canton}), cal AS ({_holiday_calendar}),
+WITH f AS ({_incident_fact}), c AS ({_canton_attributes}), cal AS ({_holiday_calendar}),
 days AS (SELECT CAST(d AS DATE) AS fecha FROM range((SELECT min(fecha) FROM f), (SELECT max(fecha) FROM f) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
 counts AS (
     SELECT canton_codigo, fecha,

@@ -1,5 +1,5 @@
 -- Folding: accents removed, Ñ as N, lower case, only a-z and 0-9.
-WITH c AS ({_dim_canton})
+WITH c AS ({_canton_attributes})
 SELECT canton_codigo, canton_nombre, canton_nombre_inec,
        coalesce(len(list_filter(string_split_regex(canton_nombre, '[ _]+'),
            lambda w: length(regexp_replace(lower(strip_accents(w)), '[^a-z0-9]', '', 'g')) >= 3

@@ -1,4 +1,4 @@
-WITH f AS ({_incident_fact}), c AS ({_dim_canton}),
+WITH f AS ({_incident_fact}), c AS ({_canton_attributes}),
 counts AS (SELECT canton_codigo, CAST(year(fecha) AS INTEGER) AS anio, count(*) AS eventos FROM f GROUP BY 1, 2)
 SELECT k.canton_codigo, k.anio, k.eventos,
        CAST(CASE k.anio WHEN 2022 THEN c.poblacion_2022 WHEN 2023 THEN c.poblacion_2023 WHEN 2024 THEN c.poblacion_2024

@@ -1 +1 @@
-SELECT * FROM ({_dim_canton}) x
+SELECT * FROM ({_canton_attributes}) x

@@ -1,6 +1,6 @@
 WITH c AS ({_incident_classified}),
 f AS ({_incident_fact}),
-cantons AS (SELECT count(*) AS n FROM ({_dim_canton}) x),
+cantons AS (SELECT count(*) AS n FROM ({_canton_attributes}) x),
 span AS (SELECT CASE WHEN max(fecha) IS NULL THEN 0 ELSE date_diff('day', min(fecha), max(fecha)) + 1 END AS days FROM f)
 SELECT (SELECT count(*) FROM incident_bronze) AS bronze_rows,
        (SELECT count(*) FROM c WHERE rejection_reason IS NULL) AS silver_rows,

@@ -1,6 +1,6 @@
 WITH p AS ({_canton_daily_panel}), f AS ({_incident_fact}),
 v AS (
-    SELECT (SELECT count(*) FROM ({_dim_canton}) x) * (SELECT date_diff('day', min(fecha), max(fecha)) + 1 FROM f) AS expected_rows,
+    SELECT (SELECT count(*) FROM ({_canton_attributes}) x) * (SELECT date_diff('day', min(fecha), max(fecha)) + 1 FROM f) AS expected_rows,
            (SELECT count(*) FROM p) AS rows, (SELECT count(*) FROM (SELECT DISTINCT canton_codigo, fecha_key FROM p) k) AS keys,
            (SELECT sum(cantidad) FROM f) AS fact_volume, (SELECT sum(n_emergencias) FROM p) AS volume,
            (SELECT count(*) FROM p WHERE canton_codigo IS NULL OR fecha_key IS NULL) AS null_keys

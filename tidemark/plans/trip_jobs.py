@@ -1,8 +1,8 @@
 """Trip jobs: read the input tables, build, write and return a table.
 
 ``TripBuild`` runs the trip transform once: raw rows are classified once and
-written, silver and quarantine are written partitioned by month from that one
-classified table, and the fact and dimensions follow. Each ``*_job`` function
+written as distinct trips, silver and quarantine are written partitioned by
+month from that table, and the fact and dimensions follow. Each ``*_job`` function
 is an entry point taking a session and the folder holding the input tables.
 """
 
@@ -19,6 +19,7 @@ from tidemark.operators import checks as ck
 from tidemark.operators.periods import changed_periods, reconcile
 from tidemark.operators.profile import share_by
 from tidemark.operators.ranking import latest_per_key, top_n
+from tidemark.plans import incremental
 from tidemark.plans import trips as tr
 from tidemark.session import new_run_folder, prepare
 from tidemark.sources.store import Store
@@ -41,6 +42,9 @@ class TripBuild:
         self.run_at = run_at or utc_now()
         self.limits = limits
         self._raw = raw
+        self._code_dims: dict[str, DataFrame] = {}
+        #: Failing checks that did not stop the run.
+        self.warnings: list[dict] = []
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -58,30 +62,26 @@ class TripBuild:
     def bronze(self) -> DataFrame:
         return tr.bronze_view(self.raw)
 
-    def _write_periods(self, name: str, df: DataFrame, periods=None, cluster_by=()) -> DataFrame:
-        from tidemark.plans.incremental import record_mark
-
-        self.store.replace_periods(name, df, "source_period", periods, cluster_by)
-        record_mark(self, [name])
-        return self.store.read(name, df.columns, df.schema)
+    @cached_property
+    def bronze_versions(self) -> incremental.Versions:
+        return incremental.raw_versions(self.bronze)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         return self.store.stage(name, df)
 
     @cached_property
+    def outcomes(self) -> DataFrame:
+        return self._write("trip_outcomes", tr.outcomes(self.bronze, self.codes, self.zones, self.limits))
+
+    @property
     def classified(self) -> DataFrame:
-        return self._write("classified", tr.classify(self.bronze, self.codes, self.zones, self.limits,
-                                                     stage=self.store.stage))
+        return tr.classified(self.outcomes)
 
     @cached_property
     def refreshed_periods(self) -> list | None:
         """On a store that already holds silver, refresh only the months
         loaded since its newest processed load (None on a fresh store)."""
-        if not self.store.exists("silver_trips"):
-            return None
-        from tidemark.plans.incremental import refresh_trip_rows
-
-        return refresh_trip_rows(self)
+        return incremental.refresh_trip_rows(self) if self.store.exists("silver_trips") else None
 
     def _stored(self, name: str, columns: list[str]) -> DataFrame:
         return self.store.read(name, columns)
@@ -90,23 +90,21 @@ class TripBuild:
     def silver(self) -> DataFrame:
         if self.refreshed_periods is not None and self.store.exists("silver_trips"):
             return self._stored("silver_trips", tr.SILVER_COLUMNS)
-        return self._write_periods("silver_trips", tr.silver(self.classified, self.run_at))
+        return incremental.write_all(self, "silver_trips", tr.silver(self.outcomes, self.run_at), None)
 
     @cached_property
     def quarantine(self) -> DataFrame:
         if self.refreshed_periods is not None and self.store.exists("rejected_trips"):
             return self._stored("rejected_trips", tr.QUARANTINE_COLUMNS)
-        return self._write_periods("rejected_trips", tr.quarantine(self.classified, self.run_at))
+        return incremental.write_all(self, "rejected_trips", tr.quarantine(self.outcomes, self.run_at), None)
 
     @cached_property
     def fact(self) -> DataFrame:
         self.silver
         if self.store.exists("fact_trips"):
-            from tidemark.plans.incremental import refresh_trip_fact
-
-            refresh_trip_fact(self)
+            incremental.refresh_trip_fact(self)
             return self._stored("fact_trips", tr.FACT_COLUMNS)
-        return self._write_periods("fact_trips", tr.fact(self.silver, self.run_at), cluster_by=["pickup_date_key"])
+        return incremental.write_all(self, "fact_trips", tr.fact(self.silver, self.run_at), "silver_trips", ["pickup_date_key"])
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -125,7 +123,10 @@ class TripBuild:
         return self._write("dim_trip_codes", tr.dim_trip_codes(self.codes))
 
     def code_dim(self, code_set: str) -> DataFrame:
-        return self.code_dims.where(F.col("code_set") == code_set)
+        """The dimension of one code set (``vendor``, ``payment_type``, ``rate_code``), a table of its own."""
+        if code_set not in self._code_dims:
+            self._code_dims[code_set] = self._write(f"dim_{code_set}", tr.dim_trip_codes(tr.codes_of(self.codes, code_set)))
+        return self._code_dims[code_set]
 
     # checks --------------------------------------------------------------------
     def silver_tests(self) -> DataFrame:
@@ -199,10 +200,16 @@ class TripBuild:
             F.lit("fact_trips").alias("table_name"), F.lit("relationships").alias("test_name"),
             F.col("fact_column").alias("column_name"), F.lit("error").alias("severity"),
             F.col("orphans").alias("failures"))
-        uniq = ck.run_tests(self.fact, [ck.unique("fact_trips", "trip_key"), ck.not_null("fact_trips", "trip_key")])
+        # NULL measures pass the rules, and a month may have been loaded twice: both are reported, neither stops a run.
+        uniq = ck.run_tests(self.fact, [
+            ck.unique("fact_trips", "trip_key"), ck.not_null("fact_trips", "trip_key"),
+            *[ck.not_null("fact_trips", c, "warn") for c in ("fare_amount", "total_amount", "trip_distance_miles")]])
+        reloaded = files_loaded_again(self.raw).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+            F.lit("trip_records").alias("table_name"), F.lit("loaded_once").alias("test_name"),
+            F.lit("_source_file").alias("column_name"), F.lit("warn").alias("severity"), "failures")
         dims = ck.run_tests(self.dates, [ck.unique("dim_date", "date_key")]).unionByName(
             ck.run_tests(self.locations, [ck.unique("dim_location", "location_id")]))
-        return rel.unionByName(uniq).unionByName(dims).unionByName(self.assertion_tests())
+        return rel.unionByName(uniq).unionByName(reloaded).unionByName(dims).unionByName(self.assertion_tests())
 
     def table_counts(self) -> DataFrame:
         tables = [("silver_trips", self.silver), ("rejected_trips", self.quarantine), ("fact_trips", self.fact),
@@ -216,12 +223,11 @@ class TripBuild:
             out = one if out is None else out.unionByName(one)
         return out
 
-    def run(self, gate_silver: bool = True) -> DataFrame:
-        """Silver, checks, gold, checks; an error stops the run."""
-        if gate_silver:
-            ck.gate(self.silver_tests())
-        self.fact, self.dates, self.hours, self.locations, self.code_dims
-        ck.gate(self.gold_tests())
+    def run(self) -> DataFrame:
+        """Silver, checks, gold, checks. An error stops the run; warnings are logged and kept in ``warnings``."""
+        self.warnings = ck.report(ck.gate(self.silver_tests()))
+        self.fact, self.dates, self.hours, self.locations
+        self.warnings += ck.report(ck.gate(self.gold_tests()))
         return self.table_counts()
 
 
@@ -301,12 +307,16 @@ def trip_load_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.count_distinct(base_name("_source_file")).alias("distinct_files"))
 
 
-def trip_file_loaded_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = TableFolder(prepare(spark), tables_dir).read("trip_records")
+def files_loaded_again(raw: DataFrame) -> DataFrame:
+    """Files whose rows come from more than one load."""
     return raw.groupBy(base_name("_source_file").alias("source_file")).agg(
         F.count_distinct("_ingestion_id").alias("ingestion_count")).where(F.col("ingestion_count") > 1)
 
 
+def trip_file_loaded_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files_loaded_again(TableFolder(prepare(spark), tables_dir).read("trip_records"))
+
+
 def trip_audit_matches_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableFolder(prepare(spark), tables_dir)
     log = t.read("trip_load_log").where(F.col("status") == "LOADED")
@@ -321,6 +331,16 @@ def trip_monthly_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.monthly_kpis(TripBuild(spark, tables_dir).fact)
 
 
+def trip_daily_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = TripBuild(spark, tables_dir)
+    return tr.daily_calendar(b.fact, b.dates)
+
+
+def trip_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = TripBuild(spark, tables_dir)
+    return tr.hour_profile(b.fact, b.hours)
+
+
 def trip_zone_hour_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = TripBuild(spark, tables_dir)
     return tr.zone_hour_demand(b.fact, b.locations, b.hours)

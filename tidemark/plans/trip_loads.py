@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,11 @@ def load_plan(publications: DataFrame, log: DataFrame, start: str, end: str, for
     return published.unionByName(missing)
 
 
+def period_of_file(name: str) -> Column:
+    """First day of the month in a file's name."""
+    return F.to_date(F.regexp_extract(name, r"([0-9]{4}-[0-9]{2})", 1), "yyyy-MM")
+
+
 class TripFileLoader:
     def __init__(self, spark: SparkSession, store: Store, stage_prefix: str = "stage/cab/",
                  run_at: dt.datetime | None = None):
@@ -89,7 +94,7 @@ class TripFileLoader:
         stamped = rows.join(ids, "_file_name").select(
             *SOURCE_COLUMNS,
             F.concat(F.lit(self.stage_prefix), F.col("_file_name")).alias("_source_file"),
-            F.to_date(F.regexp_extract("_file_name", r"([0-9]{4}-[0-9]{2})", 1), "yyyy-MM").alias("_source_period"),
+            period_of_file("_file_name").alias("_source_period"),
             F.lit(self.run_at).alias("_loaded_at"), "_ingestion_id")
         stamped = stamped.select(*SOURCE_COLUMNS, *LINEAGE_COLUMNS)
         merge_files(self.store, RAW, stamped, "_source_file", "_source_period",
@@ -107,6 +112,20 @@ class TripFileLoader:
             F.lit(self.run_at).alias("loaded_at"), F.lit("LOADED").alias("status")))
         return names
 
+    def load_changed(self, files: Mapping[str, str], versions: DataFrame) -> list[str]:
+        """Load those of ``files`` that this store lacks or has in another version.
+
+        A file without a version tag is always loaded. Of several tags the greatest counts.
+        """
+        versions = versions.groupBy("source_file").agg(F.max("etag").alias("etag"))
+        log = self.store.read(LOAD_LOG) if self.store.exists(LOAD_LOG) else self.spark.createDataFrame(
+            [], "source_file string, etag string, loaded_at timestamp")
+        held = log.groupBy("source_file").agg(F.max_by(F.struct("etag"), "loaded_at")["etag"].alias("held"))
+        offered = self.spark.createDataFrame([(n,) for n in files], "source_file string").join(versions, "source_file", "left")
+        same = F.coalesce((F.col("etag") != "") & (F.col("etag") == F.col("held")), F.lit(False))
+        changed = {r["source_file"] for r in offered.join(held, "source_file", "left").where(~same).select("source_file").collect()}
+        return self.load({n: p for n, p in files.items() if n in changed}, versions)
+
     def raw(self) -> DataFrame:
         schema = T.StructType([*DECLARED.fields, T.StructField("_source_file", T.StringType()),
                                T.StructField("_source_period", T.DateType()),

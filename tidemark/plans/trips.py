@@ -25,7 +25,7 @@ from tidemark.functions.keys import content_key
 from tidemark.functions.numbers import flag_to_bool, null_outside, round2, to_money
 from tidemark.functions.text import base_name, default_if_blank
 from tidemark.operators.copies import expand_copies
-from tidemark.operators.grid import day_spine
+from tidemark.operators.grid import day_spine, spine_between
 from tidemark.operators.lookup import conform_code
 from tidemark.operators.rules import first_failing
 
@@ -150,16 +150,13 @@ def standardise(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limi
     return std.withColumn("trip_key", content_key(KEY_ATTRIBUTES))
 
 
-def classify(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits: TripLimits = TripLimits(),
-             stage=None) -> DataFrame:
-    """One row per bronze row with its first failing rule, ``duplicate`` included.
+def outcomes(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
+    """Distinct trips with their first failing rule, ``duplicate`` included, and ``copies``, the bronze rows each stands for.
 
     Rows with the same (month, key) are equal in every rule input, so a group
     either fails an earlier rule as a whole or is valid; among valid rows the
-    newest load keeps one row and every other copy is a ``duplicate``.
-
-    ``stage(name, df)``, when given, materialises the collapsed counts so the
-    expansion reads them once instead of recomputing the classification.
+    newest load keeps one row and every other copy is a ``duplicate``. A valid
+    trip therefore stands for one row.
     """
     std = standardise(bronze, trip_codes, zones, limits)
     payload = [c for c in CLASSIFIED_COLUMNS if c not in (
@@ -172,27 +169,31 @@ def classify(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits:
         F.desc("bronze_loaded_at"), F.desc("source_file"), F.asc_nulls_first("_base_reason"))
     ranked = collapsed.withColumn("_newest", F.row_number().over(newest_first) == 1)
     keeper = F.col("_newest") & F.col("_base_reason").isNull()
-    outcomes = F.array(
+    kinds = F.array(
         F.struct(F.when(keeper, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("n"),
                  F.lit(None).cast("string").alias("reason")),
         F.struct((F.col("_copies") - F.when(keeper, 1).otherwise(0)).cast("long").alias("n"),
                  F.coalesce(F.col("_base_reason"), F.lit("duplicate")).alias("reason")),
     )
-    per_outcome = ranked.select("*", F.explode(outcomes).alias("_o")).select(
+    return ranked.select("*", F.explode(kinds).alias("_o")).select(
         *[c for c in CLASSIFIED_COLUMNS if c != "rejection_reason"],
-        F.col("_o.reason").alias("rejection_reason"), F.col("_o.n").alias("_n")).where(F.col("_n") > 0)
-    if stage is not None:
-        per_outcome = stage("trip_outcomes", per_outcome)
-    return expand_copies(per_outcome, "_n").select(*CLASSIFIED_COLUMNS)
+        F.col("_o.reason").alias("rejection_reason"), F.col("_o.n").alias("copies")).where(F.col("copies") > 0)
+
 
+def classified(trips: DataFrame) -> DataFrame:
+    """One row per bronze row, from :func:`outcomes`."""
+    return expand_copies(trips, "copies").select(*CLASSIFIED_COLUMNS)
 
-def silver(classified: DataFrame, processed_at: dt.datetime) -> DataFrame:
-    return classified.where(F.col("rejection_reason").isNull()).withColumn(
+
+def silver(trips: DataFrame, processed_at: dt.datetime) -> DataFrame:
+    """The valid trips of :func:`outcomes`."""
+    return trips.where(F.col("rejection_reason").isNull()).withColumn(
         "silver_processed_at", F.lit(processed_at)).select(*SILVER_COLUMNS)
 
 
-def quarantine(classified: DataFrame, processed_at: dt.datetime) -> DataFrame:
-    return classified.where(F.col("rejection_reason").isNotNull()).withColumn(
+def quarantine(trips: DataFrame, processed_at: dt.datetime) -> DataFrame:
+    """Every rejected row of :func:`outcomes`, copies one by one."""
+    return classified(trips.where(F.col("rejection_reason").isNotNull())).withColumn(
         "silver_processed_at", F.lit(processed_at)).select(*QUARANTINE_COLUMNS)
 
 
@@ -275,6 +276,34 @@ def monthly_kpis(fact_df: DataFrame) -> DataFrame:
         F.when(F.col("_fares") != 0, F.col("tips").cast("double") / F.col("_fares").cast("double")).alias("tip_share"))
 
 
+def daily_calendar(fact_df: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every day of the calendar with its pickups, drop-offs and revenue, 0 on days without trips.
+
+    The calendar serves both dates of a trip; trips are counted before they meet it.
+    """
+    pickups = fact_df.groupBy(F.col("pickup_date_key").alias("date_key")).agg(
+        F.count(F.lit(1)).alias("pickups"), F.sum("total_amount").alias("revenue"))
+    dropoffs = fact_df.groupBy(F.col("dropoff_date_key").alias("date_key")).agg(F.count(F.lit(1)).alias("dropoffs"))
+    joined = dates.join(pickups, "date_key", "left").join(dropoffs, "date_key", "left").fillna(0, ["pickups", "dropoffs"])
+    return joined.select(*dates.columns, "pickups", "dropoffs", F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
+def hour_profile(fact_df: DataFrame, hours: DataFrame) -> DataFrame:
+    """Trips per hour of day on weekdays and weekends, and their means over all such days between the first and last pickup."""
+    daily = fact_df.groupBy(F.to_date("pickup_datetime").alias("day"), F.col("pickup_hour_key").alias("hour_key")).agg(
+        F.count(F.lit(1)).alias("trips"))
+    weekend = iso_weekday("day").isin(6, 7)
+    counts = daily.groupBy("hour_key").agg(F.sum(F.when(~weekend, F.col("trips"))).alias("weekday_trips"),
+                                           F.sum(F.when(weekend, F.col("trips"))).alias("weekend_trips"))
+    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    days = spine_between(bounds, "lo", "hi", "day").agg(
+        F.count_if(~weekend).alias("weekdays"), F.count_if(weekend).alias("weekend_days"))
+    joined = hours.join(counts, "hour_key", "left").fillna(0, ["weekday_trips", "weekend_trips"]).crossJoin(days)
+    return joined.select(*hours.columns, "weekday_trips", "weekend_trips",
+                         F.try_divide(F.col("weekday_trips").cast("double"), "weekdays").alias("weekday_mean"),
+                         F.try_divide(F.col("weekend_trips").cast("double"), "weekend_days").alias("weekend_mean"))
+
+
 def zone_hour_demand(fact_df: DataFrame, locations: DataFrame, hours: DataFrame) -> DataFrame:
     counts = fact_df.groupBy("pickup_location_id", "pickup_hour_key").agg(F.count(F.lit(1)).alias("trips"))
     zones = locations.select(F.col("location_id").alias("pickup_location_id"), "borough", "zone_name")

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+JOURNAL_SCHEMA = "place string, periods array<date>, done boolean"
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -99,8 +102,11 @@ def merge_files(store: Store, name: str, new_rows: DataFrame, file_col: str, per
 
     Rows of other files are kept. Only the months touched by these files are
     rewritten: their new content (kept rows plus new rows) is staged first, so
-    a month is never read and overwritten by the same job.
+    a month is never read and overwritten by the same job. A journal tells which
+    staged content is being moved in: if a run dies halfway, the next one first
+    completes that move, so no row of another file is lost.
     """
+    finish_interrupted(store, name, period_col)
     files = list(files)
     touched_new = [r[0] for r in new_rows.select(period_col).distinct().collect()]
     if store.exists(name):
@@ -113,5 +119,24 @@ def merge_files(store: Store, name: str, new_rows: DataFrame, file_col: str, per
     else:
         periods = sorted(set(touched_new))
         content = new_rows
-    staged = store.stage(f"_staging/{name}-{uuid.uuid4().hex}", content)
-    return store.replace_periods(name, staged, period_col, periods)
+    place = f"_staging/{name}-{uuid.uuid4().hex}"
+    staged = store.stage(place, content)
+    _note(store, name, place, periods, False)
+    written = store.replace_periods(name, staged, period_col, periods)
+    _note(store, name, place, periods, True)
+    return written
+
+
+def _note(store: Store, name: str, place: str, periods: list, done: bool) -> None:
+    row = store.spark.createDataFrame([(place, periods, done)], JOURNAL_SCHEMA)
+    store.append(f"_journal/{name}", row.coalesce(1))
+
+
+def finish_interrupted(store: Store, name: str, period_col: str) -> list:
+    """Complete replacements of months that an earlier run began; returns their months."""
+    journal = store.read_or_empty(f"_journal/{name}", store.spark.createDataFrame([], JOURNAL_SCHEMA).schema)
+    begun = journal.groupBy("place").agg(F.bool_or("done").alias("done"), F.first("periods").alias("periods")).where("not done").collect()
+    for row in begun:
+        store.replace_periods(name, store.read(row["place"]), period_col, row["periods"])
+        _note(store, name, row["place"], row["periods"], True)
+    return sorted({p for row in begun for p in row["periods"]})

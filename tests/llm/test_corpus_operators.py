@@ -212,6 +212,49 @@ def test_quality_on_held_out_documents(spark, docs):
     assert ngram_quality.QualityClassifier(docs, trusted.limit(0)).verdicts().where("kept").count() == docs.count()
 
 
+def test_random_letters_are_rejected_in_any_alphabet(spark):
+    words = "берег ветер город дорога закат камень лодка маяк остров парус река туман".split()
+    letters = sorted(set("".join(words)))
+
+    def text(seed, choose):
+        pick = random.Random(seed)
+        return " ".join(choose(pick) for _ in range(120))
+
+    good = [(k, text(k, lambda p: p.choice(words)), "ru") for k in range(300)]
+    scrambled = [(1000 + k, text(k, lambda p: "".join(p.choices(letters, k=p.randint(4, 7)))), "ru") for k in range(50)]
+    long = [(2000, " ".join([good[250][1]] * 3000), "ru"), (2001, " ".join([scrambled[0][1]] * 3000), "ru"), scrambled[1], scrambled[1]]
+    docs = spark.createDataFrame([*good, *scrambled, *long], "doc_id long, text string, lang string").repartition(3)
+    judge = ngram_quality.QualityClassifier(docs, spark.range(200).withColumnRenamed("id", "doc_id"))
+    kept = [r["doc_id"] for r in judge.verdicts().where("kept").collect()]
+    assert not [k for k in kept if 1000 <= k < 2000 or k == 2001]
+    assert 2000 in kept and sum(200 <= k < 300 for k in kept) >= 97
+    assert sorted(r["doc_id"] for r in judge.accepted(docs).collect()) == sorted(kept)
+
+
+def test_chances_after_any_context_add_up_to_one(spark):
+    """Every n-gram over a small alphabet is priced; those with one context share one unit of probability."""
+    from tidemark.llm.scratch import Scratch
+
+    texts = spark.createDataFrame([("abcabdabcacb",), ("bcaabbcc",), (None,), ("",)], "text string")
+    units = [10, *map(ord, "abc")]
+    grams = [(a << 48 | b << 32 | c << 16 | d, 1) for a in units for b in units for c in units for d in [*map(ord, "abcd"), 0x4E2D]]
+    priced = ngram_quality.price_ngrams(
+        spark.createDataFrame(grams, "gram long, n long"), ngram_quality.count_ngrams(texts), Scratch(spark, "chances")).toPandas()
+    sums = (2.0 ** -priced.bits).groupby(priced.gram // (1 << 16)).sum()
+    assert len(sums) == 64 and np.allclose(sums, 1)
+
+
+def test_bits_do_not_depend_on_which_ngrams_are_frequent(spark, docs, monkeypatch):
+    trusted = spark.range(3).withColumnRenamed("id", "doc_id")
+    scores = []
+    for frequent in (1, 300, 1 << 22):
+        monkeypatch.setattr(ngram_quality, "FREQUENT", frequent)
+        scores.append(sorted((str(r["doc_id"]), r["bits"]) for r in ngram_quality.QualityClassifier(docs, trusted).scores.collect()))
+    for other in scores[1:]:
+        assert [k for k, _ in other] == [k for k, _ in scores[0]]
+        assert [b for _, b in other] == pytest.approx([b for _, b in scores[0]], abs=0.01)
+
+
 def test_repeated_units(docs, nothing):
     shared = "This sentence of more than ten words stands in both of the two texts."
     texts = docs.sparkSession.createDataFrame([(2, f"Second. {shared} End."), (1, f"First.\n{shared}\nEnd."), (3, None)], "doc_id long, text string")

@@ -1,11 +1,14 @@
 """Quality classifier: documents that read unlike trusted text are rejected.
 
-An interpolated modified Kneser-Ney model over character n-grams is counted on
-trusted documents. Counting, discounts and context totals are distributed
-aggregations and joins of sharded count tables; their size is bounded by the
-alphabet (``CLASSES ** ORDER`` n-grams), whatever the corpus. The finished
-model therefore is one array of fixed size that every task looks up, and
-scoring a corpus moves no text.
+An interpolated modified Kneser-Ney model over character n-grams of the full
+alphabet is counted on trusted documents. Its counts are sharded tables that
+grow with the corpus, and the n-grams of all documents are joined to them.
+
+Most of a text is made of n-grams that are frequent in the corpus. Those that
+make up at least one in ``FREQUENT`` of all occurrences, so at most
+``FREQUENT`` n-grams, are sent to every task, which sums their bits per
+document. Each occurrence of another n-gram is a row that is joined to the
+sharded table of bits. Texts are never shuffled.
 
 A document's perplexity is compared with a threshold for its language: a high
 quantile over trusted documents held out of the counts, plus a margin.
@@ -13,21 +16,21 @@ quantile over trusted documents held out of the counts, plus a margin.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.scratch import Scratch, if_small
+from tidemark.llm.scratch import Scratch
 
-CLASSES = 40
+#: Characters are UTF-16 units, so an n-gram of this order is one 64-bit number.
 ORDER = 4
-#: Characters beyond this code point share one class.
-CODE_POINTS = 0x3000
+UNIT_BITS = 16
+FREQUENT = 1 << 22
+#: Texts are taken apart in groups of about so many characters; a longer text is a group of its own.
+GROUP_CHARS = 1 << 20
 #: A short text holds little evidence: it is scored as if so many characters at
 #: its language's usual level stood beside it.
 PRIOR_CHARS = 200
@@ -35,67 +38,55 @@ PRIOR_CHARS = 200
 HELD_OUT = 4
 
 
-def character_classes() -> np.ndarray:
-    """The class of each code point: letters without accents, and kinds of other characters."""
-    table = np.full(CODE_POINTS, 36, np.uint8)
-    for point in range(CODE_POINTS):
-        char = chr(point)
-        base, kind = unicodedata.normalize("NFD", char)[0], unicodedata.category(char)
-        if char == "\n":
-            table[point] = 0
-        elif char.isspace():
-            table[point] = 1
-        elif "a" <= base <= "z":
-            table[point] = 2 + ord(base) - ord("a")
-        elif kind in ("Lu", "Lt"):
-            table[point] = 28
-        elif kind.startswith("N"):
-            table[point] = 30
-        elif char in ".,":
-            table[point] = 31 + ".,".index(char)
-        elif char in "!?;:":
-            table[point] = 33
-        elif char in "'\"-()":
-            table[point] = 34
-        elif kind[0] in "PS":
-            table[point] = 35
-        elif kind[0] != "L":
-            table[point] = 37
-    return table
-
-
-_TABLE: list[np.ndarray] = []
-
-
-def ngrams(text: str) -> np.ndarray:
-    """One n-gram number per character; the text is preceded by line breaks."""
-    if not _TABLE:
-        _TABLE.append(character_classes())
-    points = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = _TABLE[0][np.minimum(points, CODE_POINTS - 1)].astype(np.int32)
-    out = codes[: len(text)]
+def text_groups(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of ``texts`` that are taken apart together."""
+    start, held = 0, 0
+    for k, text in enumerate(texts):
+        if held and held + len(text or "") > GROUP_CHARS:
+            yield start, k
+            start, held = k, 0
+        held += len(text or "")
+    if start < len(texts):
+        yield start, len(texts)
+
+
+def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at every character, and the number of its text; texts are preceded by line breaks."""
+    pad = "\n" * (ORDER - 1)
+    parts = [(pad + (t or "")).encode("utf-16-le", "surrogatepass") for t in texts]
+    lengths = np.array([len(p) // 2 for p in parts], np.int64)
+    units = np.frombuffer(b"".join(parts), np.uint16).astype(np.uint64)
+    grams, inside = units.copy(), np.ones(len(units), bool)
     for k in range(1, ORDER):
-        out = out * CLASSES + codes[k : k + len(text)]
-    return out
+        grams[k:] |= units[:-k] << np.uint64(UNIT_BITS * k)
+        inside[np.cumsum(lengths) - lengths + k - 1] = False
+    return grams[inside].view(np.int64), np.repeat(np.arange(len(texts)), lengths - len(pad))
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``gram`` and its count ``n`` over the column ``text``; each task sends one row per n-gram."""
+    """``gram`` and its count ``n`` over the column ``text``, counted per group of texts before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                if text:
-                    grams, counts = np.unique(ngrams(text), return_counts=True)
-                    totals[grams] += counts
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["gram", "n"])
+            own = batch.column("text").to_pylist()
+            for start, stop in text_groups(own):
+                grams, counts = np.unique(ngrams(own[start:stop])[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts, pa.int64())], ["gram", "n"])
 
     return texts.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(
         F.sum("n").alias("n"))
 
 
+def _ending(gram: Column, n: int) -> Column:
+    """The last ``n`` characters of an n-gram."""
+    return gram if n == ORDER else gram.bitwiseAND(F.lit((1 << UNIT_BITS * n) - 1))
+
+
+def _context(gram: Column) -> Column:
+    """An n-gram without its last character."""
+    return F.shiftrightunsigned(gram, UNIT_BITS)
+
+
 def _discounts(counts: DataFrame) -> list[float]:
     """Modified Kneser-Ney discounts for counts of 1, 2, and 3 or more."""
     row = counts.agg(*[F.coalesce(F.sum((F.col("n") == k).cast("long")), F.lit(0)) for k in (1, 2, 3, 4)]).first()
@@ -104,48 +95,72 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(k - 0.1, max(0.1, k - (k + 1) * base * row[k] / max(1, row[k - 1]))) for k in (1, 2, 3)]
 
 
-def fit_model(trusted: DataFrame, scratch: Scratch) -> np.ndarray:
-    """Bits each n-gram's last character costs after the ones before it.
+def price_ngrams(asked: DataFrame, trusted: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add to each ``gram`` of ``asked`` the ``bits`` its last character costs after the ones before it.
 
-    Lower orders count in how many different contexts an ending occurs. The
-    driver receives count tables bounded by the alphabet, never text.
+    ``trusted`` has the counts of trusted text. Lower orders count in how many
+    different contexts an ending occurs. A character that trusted text lacks
+    has the chance of one more character in the alphabet.
     """
-    orders = {ORDER: scratch.keep(count_ngrams(trusted), f"counts{ORDER}")}
+    orders = {ORDER: scratch.keep(trusted, f"counts{ORDER}")}
     for n in range(ORDER - 1, 0, -1):
-        endings = orders[n + 1].groupBy((F.col("gram") % CLASSES**n).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        endings = orders[n + 1].groupBy(_ending(F.col("gram"), n).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
         orders[n] = scratch.keep(endings, f"counts{n}")
-    probability = np.full(1, 1 / CLASSES)
+    priced = asked.withColumn("chance", F.lit(1 / (orders[1].count() + 1)))
     for n in range(1, ORDER + 1):
         one, two, more = _discounts(orders[n])
         discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        counts = orders[n].select("gram", "n", discount.alias("discount"), F.floor(F.col("gram") / CLASSES).alias("context"))
-        contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("held"))
-        own = counts.join(contexts, "context").select(
-            "gram", "context", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"),
-            (F.col("held") / F.col("total")).alias("backoff")).toPandas()
-        backoff = np.ones(CLASSES ** (n - 1))
-        backoff[own["context"]] = own["backoff"]
-        shorter = np.tile(probability, CLASSES) if n > 1 else np.full(CLASSES, probability[0])
-        probability = np.repeat(backoff, CLASSES) * shorter
-        probability[own["gram"]] += own["own"]
-    return -np.log2(probability).astype(np.float32)
+        counts = orders[n].select(F.col("gram").alias("ending"), "n", discount.alias("discount"), _context(F.col("gram")).alias("context"))
+        contexts = scratch.keep(counts.groupBy("context").agg(
+            F.sum("n").alias("total"), F.sum("discount").alias("held")), f"contexts{n}")
+        seen = counts.join(contexts, "context").select("ending", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"))
+        backoff = F.coalesce(F.col("held") / F.col("total"), F.lit(1.0))
+        ending = _ending(F.col("gram"), n)
+        priced = priced.withColumn("ending", ending).withColumn("context", _context(ending)).join(seen, "ending", "left").join(
+            contexts, "context", "left").select(*asked.columns, (F.coalesce("own", F.lit(0.0)) + backoff * F.col("chance")).alias("chance"))
+    return scratch.keep(priced.select(*asked.columns, (-F.log2("chance")).alias("bits")), "bits")
 
 
-class TextScorer:
-    """Scores texts with a fitted model, which every worker receives once."""
+def score_texts(docs: DataFrame, priced: DataFrame, scratch: Scratch) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_chars``, ``text_key`` and the ``bits`` of the whole text for every row of ``docs``.
 
-    def __init__(self, spark: SparkSession, bits: np.ndarray):
-        shared = spark.sparkContext.broadcast(bits)
-
-        @F.pandas_udf("double")
-        def total_bits(texts: pd.Series) -> pd.Series:
-            return pd.Series([float(shared.value[ngrams(t)].sum(dtype=np.float64)) if t else 0.0 for t in texts])
-
-        self._total_bits = total_bits
-
-    def bits(self, text: Column) -> Column:
-        """Bits of the whole text; 0 for NULL and empty texts."""
-        return self._total_bits(text.cast("string"))
+    ``priced`` has ``gram``, its count ``n`` in ``docs`` and its ``bits``.
+    """
+    total = priced.agg(F.sum("n")).first()[0] or 0
+    frequent = priced.where(F.col("n") >= total / FREQUENT).select("gram", "bits").toPandas().sort_values("gram")
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["gram"].to_numpy(np.int64), frequent["bits"].to_numpy(np.float64)))
+    names = ["row", "doc_id", "lang", "n_chars", "text_key", "gram", "bits"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, bits = shared.value
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for start, stop in text_groups(texts):
+                grams, owner = ngrams(texts[start:stop])
+                place = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+                found = known[place] == grams if len(known) else np.zeros(len(grams), bool)
+                sums = np.bincount(owner[found], bits[place[found]], minlength=stop - start).astype(np.float64)
+                own = [batch.column(c).slice(start, stop - start).cast(t) for c, t in zip(names[:5], types)]
+                yield pa.RecordBatch.from_arrays([*own, pa.nulls(stop - start, pa.int64()), pa.array(sums)], names)
+                rare = own[0].take(pa.array(owner[~found]))
+                nothing = [pa.nulls(len(rare), t) for t in types]
+                yield pa.RecordBatch.from_arrays([rare, *nothing[1:5], pa.array(grams[~found]), nothing[6]], names)
+
+    # Row numbers hold for the written table alone, which is read from here on.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("lang").cast("string"),
+                       *_text_key(F.col("text")), F.col("text").cast("string"))
+    found = scratch.keep(rows.mapInArrow(
+        look_up, "row long, doc_id long, lang string, n_chars long, text_key long, gram long, bits double"), "lookups")
+    rare = found.where("gram is not null").select("row", "gram").join(priced.select("gram", "bits"), "gram")
+    rare = rare.groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+    bits = F.round(F.col("bits") + F.coalesce("rare_bits", F.lit(0.0)), 3)
+    return found.where("gram is null").join(rare, "row", "left").select("doc_id", "lang", "n_chars", "text_key", bits.alias("bits"))
+
+
+def _text_key(text: Column) -> list[Column]:
+    """``n_chars`` and ``text_key``, which together tell texts apart."""
+    return [F.coalesce(F.length(text.cast("string")), F.lit(0)).cast("long").alias("n_chars"), F.xxhash64(text.cast("string")).alias("text_key")]
 
 
 def _score(chars: Column, bits: Column, usual: Column) -> Column:
@@ -165,12 +180,10 @@ class QualityClassifier:
         self.scratch = Scratch(spark, "ngram_quality")
         ids = self.scratch.keep(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted")
         held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
-        trusted = docs.select("doc_id", "text").join(if_small(ids.where(~held_out)), "doc_id", "left_semi")
-        self.scorer = TextScorer(spark, fit_model(trusted, self.scratch))
-        text = F.col("text")
-        self.scores = self.scratch.keep(docs.select(
-            F.col("doc_id").cast("long"), F.col("lang").cast("string"),
-            F.coalesce(F.length(text), F.lit(0)).cast("long").alias("n_chars"), self.scorer.bits(text).alias("bits")), "scores")
+        trusted = docs.select("doc_id", "text").join(ids.where(~held_out), "doc_id", "left_semi")
+        asked = self.scratch.keep(count_ngrams(docs), "asked")
+        priced = price_ngrams(asked, count_ngrams(trusted), self.scratch)
+        self.scores = self.scratch.keep(score_texts(docs, priced, self.scratch), "scores")
         own = self.scores.join(ids.where(held_out), "doc_id", "left_semi").where("n_chars > 0")
         usual = own.rollup("lang").agg(
             (F.sum("bits") / F.sum("n_chars")).alias("usual"), F.grouping("lang").alias("overall"))
@@ -198,15 +211,15 @@ class QualityClassifier:
 
     def verdicts(self) -> DataFrame:
         """One row per document. NULL and empty texts hold no evidence and are accepted."""
-        return self._judged(self.scores).drop("bits")
+        return self._judged(self.scores).drop("bits", "text_key")
 
     def accepted(self, docs: DataFrame) -> DataFrame:
-        """The accepted rows of ``docs`` with their own columns."""
-        text = F.col("text")
-        scored = docs.select(
-            F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.col("lang").cast("string"),
-            F.coalesce(F.length(text), F.lit(0)).alias("n_chars"), self.scorer.bits(text).alias("bits"))
-        return self._judged(scored).where("kept").select("row.*")
+        """The accepted rows of ``docs``, the table the classifier was made for, with their own columns."""
+        rejected = self.scratch.keep(
+            self._judged(self.scores).where("not kept").select("n_chars", "text_key", F.col("lang").alias("_lang")).distinct(), "rejected")
+        rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), F.col("lang").cast("string"), *_text_key(F.col("text")))
+        same = [rows[c] == rejected[c] for c in ("n_chars", "text_key")]
+        return rows.join(rejected, [*same, rows["lang"].eqNullSafe(rejected["_lang"])], "left_anti").select("row.*")
 
 
 def trusted_labels(labels: DataFrame) -> DataFrame:

@@ -180,7 +180,8 @@ class QualityClassifier:
         self.scratch = Scratch(spark, "ngram_quality")
         ids = self.scratch.keep(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted")
         held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
-        trusted = docs.select("doc_id", "text").join(ids.where(~held_out), "doc_id", "left_semi")
+        # Labels grow with the corpus, so they are never broadcast, and the plan is the same at every size.
+        trusted = docs.select("doc_id", "text").join(ids.where(~held_out).hint("merge"), "doc_id", "left_semi")
         asked = self.scratch.keep(count_ngrams(docs), "asked")
         priced = price_ngrams(asked, count_ngrams(trusted), self.scratch)
         self.scores = self.scratch.keep(score_texts(docs, priced, self.scratch), "scores")

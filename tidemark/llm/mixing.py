@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Divisors tried in one pass over the shards, and passes.
+DIVISORS = 48
+DIVISOR_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -68,22 +71,34 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
 
 
 def apportion(shards: DataFrame, mix: Mix) -> DataFrame:
-    """Add the number of ``blocks`` to rows with ``votes``, in words.
+    """Add the number of ``blocks`` to rows with ``source``, ``shard`` and ``votes``, in words.
 
-    A shard's seats lie close to its votes over the block length; those no
-    other shard can contest are given at once, and the rest go to the highest
-    quotients. One short row per contested seat is ranked.
+    The highest quotients are those above some divisor, at which a shard has
+    its votes over the divisor, rounded, as seats. Each pass counts the seats
+    at many divisors and closes in on the one that gives them all away. Only
+    the seats between the last two divisors, as a rule ties, are ranked.
     """
-    everything = Window.partitionBy(F.lit(0))
-    safe = F.greatest(F.floor(F.col("votes") / mix.block_words) - 2, F.lit(0))
-    based = shards.withColumn("safe", safe).withColumn(
-        "open", F.round(F.sum("votes").over(everything) / mix.block_words) - F.sum("safe").over(everything))
-    seats = based.withColumn("seat", F.explode(F.sequence(F.lit(0), F.lit(4))))
-    quotient = F.col("votes") / (F.col("safe") + F.col("seat") + 0.5)
-    ranked = seats.withColumn("place", F.row_number().over(
-        everything.orderBy(quotient.desc(), F.asc_nulls_last("source"), "shard")))
-    won = F.sum((F.col("place") <= F.col("open")).cast("long"))
-    return ranked.groupBy(*shards.columns).agg((F.max("safe") + won).alias("blocks"))
+    total, most, number = shards.agg(F.sum("votes"), F.max("votes"), F.count(F.lit(1))).first()
+    seats = round((total or 0) / mix.block_words)
+    if not seats:
+        return shards.withColumn("blocks", F.lit(0).cast("long"))
+
+    def at(divisor: float) -> Column:
+        return F.floor(F.col("votes") / divisor + 0.5)
+
+    low, high = total / (seats + number), 2.1 * most
+    for _ in range(DIVISOR_PASSES):
+        tries = [low * (high / low) ** (k / DIVISORS) for k in range(DIVISORS + 1)]
+        given = shards.agg(*[F.sum(at(d)) for d in tries]).first()
+        last = max(k for k in range(DIVISORS) if k == 0 or given[k] >= seats)
+        low, high = tries[last], tries[last + 1]
+    contested = shards.where(at(low) > at(high)).withColumn("seat", F.explode(F.sequence(at(high), at(low) - 1)))
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(
+        (F.col("votes") / (F.col("seat") + 0.5)).desc(), F.asc_nulls_last("source"), "shard"))
+    won = contested.withColumn("place", place).where(F.col("place") <= seats - given[last + 1]).groupBy(
+        F.col("source").alias("_source"), F.col("shard").alias("_shard")).agg(F.count(F.lit(1)).alias("won"))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard"))
+    return shards.join(won, same, "left").select(*shards.columns, (at(high) + F.coalesce("won", F.lit(0))).alias("blocks"))
 
 
 class SourceMix:
@@ -104,17 +119,19 @@ class SourceMix:
         dealt = self._dealt(sizes)
         shards = dealt.groupBy("source", "shard").agg(
             F.sum("size").alias("shard_size"), F.max("source_size").alias("source_size"), F.max("target").alias("target"))
-        quotas = apportion(shards.where("shard_size > 0").withColumn(
-            "votes", F.col("target") * F.col("shard_size") / F.col("source_size")), mix)
+        voting = shards.where("shard_size > 0").withColumn("votes", F.col("target") * F.col("shard_size") / F.col("source_size"))
+        quotas = apportion(scratch.keep(voting, "votes"), mix)
         give = F.least(F.col("blocks") * mix.block_words, F.col("shard_size") * mix.most_repeats)
         quotas = scratch.keep(quotas.select(
             F.col("source").alias("_source"), F.col("shard").alias("_shard"),
             F.floor(give / F.col("shard_size")).alias("passes"), (give % F.col("shard_size")).alias("rest")), "quotas")
         order = Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-        placed = dealt.select("source", "shard", "draw", "size", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("start"))
+        # Rows that repeat id and text have one draw and share what the last pass takes of them.
+        dealt = dealt.groupBy("source", "shard", "draw").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("copies"))
+        placed = dealt.select("source", "shard", "draw", "size", "copies", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("start"))
         stops = placed.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
         stops = stops.where("start <= rest and rest < start + size").groupBy("_source", "_shard", "passes").agg(
-            F.min("draw").alias("stop"), F.min(F.col("rest") - F.col("start")).alias("stop_words"))
+            F.min("draw").alias("stop"), F.min(F.floor((F.col("rest") - F.col("start")) / F.col("copies"))).alias("stop_words"))
         #: One row per shard: full passes, and the document and word where the last pass stops.
         self.shards = scratch.keep(stops, "stops")
 

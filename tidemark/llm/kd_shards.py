@@ -23,6 +23,10 @@ from tidemark.llm.scratch import Scratch
 #: 20 bits, then 32 of the text's checksum and 10 of the document id's.
 POSITION_BITS = 62
 STEP_BITS = 14
+#: Bits of a position that tell equal texts apart.
+COPY_BITS = 10
+#: A group of equal texts is cut only if it holds more than this part of a shard.
+WHOLE_GROUP = 0.1
 SLOT_BLOCK_ROWS = 100_000
 
 
@@ -62,14 +66,15 @@ def _cuts(rows: DataFrame, nodes: dict[int, Node], tolerance: float) -> None:
     """Set each node's cut at its weighted quantile, all nodes at once.
 
     Each pass counts bytes in the histogram cells of ``STEP_BITS`` more bits
-    and enters the cell with the quantile, until that cell weighs little.
+    and enters the cell with the quantile, until that cell weighs little or is
+    one group of equal texts that can stay whole.
     """
     below = {k: 0.0 for k in nodes}
     prefix = {k: 0 for k in nodes}
     total: dict[int, float] = {}
     open_nodes, shift = set(nodes), POSITION_BITS
     while open_nodes and shift > 0:
-        size = min(STEP_BITS, shift)
+        size = min(STEP_BITS, shift - COPY_BITS if shift > COPY_BITS else shift)
         cell, inside = F.lit(None).cast("long"), F.lit(False)
         for k in open_nodes:
             position, own = F.col(nodes[k].dimension), F.col("node") == k
@@ -89,7 +94,8 @@ def _cuts(rows: DataFrame, nodes: dict[int, Node], tolerance: float) -> None:
             F.min(F.struct("cell", "upto", "size", wanted.alias("wanted"))).alias("at")).collect()
         for k, at in found:
             before = at["upto"] - at["size"]
-            if at["size"] <= tolerance * total[k] or shift == 0:
+            allowed = max(tolerance, WHOLE_GROUP / nodes[k].shards) if shift == COPY_BITS else tolerance
+            if at["size"] <= allowed * total[k] or shift == 0:
                 after = at["upto"] - at["wanted"] < at["wanted"] - before
                 nodes[k].cut = (at["cell"] + int(after)) << shift
                 open_nodes.discard(k)

@@ -68,6 +68,25 @@ def test_mix_meets_targets(docs, nothing):
     assert mixing.SourceMix(nothing).amounts(nothing).count() == 0
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    votes = [("big", k, 400_000.0 / 5 + k) for k in range(5)] + [(f"tiny{k:04}", 0, 20.0) for k in range(3000)] + [(None, 0, 777.0)]
+    got = mixing.apportion(spark.createDataFrame(votes, "source string, shard long, votes double"), mixing.Mix()).collect()
+    seats = round(sum(v for _, _, v in votes) / mixing.Mix().block_words)
+    quotients = sorted((-v / (s + 0.5), name is None, name or "", shard) for name, shard, v in votes for s in range(int(v / 10) + 2))
+    expected = {(name, shard): 0 for name, shard, _ in votes}
+    for _, missing, name, shard in quotients[:seats]:
+        expected[None if missing else name, shard] += 1
+    assert {(r["source"], r["shard"]): r["blocks"] for r in got} == expected
+
+
+def test_repeated_rows_share_what_the_mix_takes(spark):
+    rows = [(k, prose(k, 100), "a") for k in range(100)] + [(1000, prose(1000, 100), "b")] * 300 + [(2000, prose(7, 50), "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.SourceMix(docs).amounts(docs).toPandas()
+    per_source = got.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert ((per_source.taken - per_source.target).abs() <= 0.02 * per_source.target).all()
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_brute_force(docs, nothing, size):
     def shingles(text):
@@ -128,6 +147,14 @@ def test_shards_are_even_and_gapless(spark, nothing):
     assert kd_shards.shard_documents(nothing).count() == 0
 
 
+def test_small_groups_of_equal_texts_share_a_shard(spark):
+    texts = [(k, prose(k // 2, 100 + k // 2), "en") for k in range(400)]
+    got = kd_shards.shard_documents(spark.createDataFrame(texts, "doc_id long, text string, lang string")).toPandas()
+    assert (got.groupby("text_crc32").shard.nunique() == 1).all()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() <= 1.1 * sizes.mean()
+
+
 def test_licences(spark, docs):
     texts = [(1, "Some prose.\nReleased under the MIT License."), (2, licence_rules.SENTENCES["mit-grant"] + "\n\n" + licence_rules.SENTENCES["mit-condition"]),
              (3, "A permission slip."), (4, licence_rules.SENTENCES["mit-condition"]), (5, None),
@@ -200,6 +227,21 @@ def test_fingerprints(docs, nothing):
     assert fingerprints.compare_versions(fingerprints.with_next_text(nothing)).count() == 0
 
 
+def test_next_text_of_any_ids(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BUCKET_DOCUMENTS", 2)
+    pick = random.Random(3)
+    ids = [-(1 << 63), (1 << 63) - 1, *range(40), *(pick.randrange(-(1 << 63), 1 << 63) for _ in range(300))]
+    for own in (ids, [7], list(range(500)), [1 << 62] + list(range(300))):
+        docs = spark.createDataFrame([(k, f"text {k}") for k in own], "doc_id long, text string")
+        frames = fingerprints.zstandard.ZstdDecompressor()
+        got = {r["doc_id"]: frames.decompress(r["next_text"]).decode() for r in fingerprints.with_next_text(docs).collect()}
+        down = sorted(own, reverse=True)
+        assert got == {k: f"text {n}" for k, n in zip(down, [*down[1:], down[0]])}
+    unknown = spark.createDataFrame([(None, f"text {k}") for k in range(50)], "doc_id long, text string")
+    following = [frames.decompress(r["next_text"]).decode() for r in fingerprints.with_next_text(unknown).collect()]
+    assert sorted(following) == sorted(f"text {k}" for k in range(50))
+
+
 def test_quality_on_held_out_documents(spark, docs):
     good = [(k, prose(k, 120), "en") for k in range(300)]
     bad = [(1000 + k, " ".join(w + "###" for w in prose(k, 120).split()), "en") for k in range(20)]

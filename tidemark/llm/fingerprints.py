@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -34,6 +34,8 @@ GROWTH = 2
 GROUP_CHARS = 1 << 21
 #: Documents that one task orders by id.
 BUCKET_DOCUMENTS = 4096
+#: Ranges of ids with about equally many documents; each is cut into equal parts.
+ID_RANGES = 64
 
 
 def piece_digests(text: str) -> np.ndarray:
@@ -183,18 +185,37 @@ def packed(texts: pd.Series) -> pd.Series:
     return pd.Series([frames.compress(t.encode("utf-8", "surrogatepass")) for t in texts], dtype=object)
 
 
+def _id_bucket(doc_id: Column, bounds: list[int], rows: int) -> Column:
+    """Buckets from 0 on that ascend with ``doc_id``: each range between ``bounds`` is cut into equal parts."""
+    parts = 1 + rows // (ID_RANGES * BUCKET_DOCUMENTS)
+    bucket = F.when(doc_id.isNull(), F.lit(None).cast("long"))
+    ranges = [(a, b) for a, b in zip(bounds, bounds[1:]) if a < b]
+    for k, (low, high) in reversed(list(enumerate(ranges))):
+        part = F.floor((doc_id.cast("double") - float(low)) / max(float(high) - float(low), 1.0) * parts)
+        bucket = bucket.when(doc_id >= low, k * parts + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1))))
+    return bucket.otherwise(F.lit(0))
+
+
+def _unknown_bucket(tie: Column, rows: int) -> Column:
+    """Buckets below 0 that ascend with ``tie``, for rows without an id."""
+    parts = 1 + rows // BUCKET_DOCUMENTS
+    part = F.floor((tie.cast("double") / 2.0**64 + 0.5) * parts)
+    return F.least(part, F.lit(parts - 1)) - parts
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: the text of the next smaller id, after the last the first.
 
     Both texts are ``packed``. Ids are ordered within buckets of an id range; a
     bucket's last row takes the first of the next bucket. Unknown ids come last,
-    and ties are ordered by text.
+    and ties are ordered by text. Quantiles of the ids bound the ranges, so ids
+    may be any 64-bit numbers, however far apart.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    low, high, count = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * BUCKET_DOCUMENTS // max(count, 1))
-    rows = rows.withColumn("bucket", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1))).withColumn(
-        "tie", F.xxhash64("text"))
+    shares = [k / ID_RANGES for k in range(ID_RANGES + 1)]
+    bounds, known, count = rows.agg(F.percentile_approx("doc_id", shares), F.count("doc_id"), F.count(F.lit(1))).first()
+    rows = rows.withColumn("tie", F.xxhash64("text"))
+    rows = rows.withColumn("bucket", F.coalesce(_id_bucket(F.col("doc_id"), bounds or [], known), _unknown_bucket(F.col("tie"), count - known)))
     place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))), "tie")
     heads = Scratch(docs.sparkSession, "fingerprints").keep(
         rows.groupBy("bucket").agg(F.max_by("text", place).alias("head")).select("bucket", packed("head").alias("head")), "heads")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import iso_weekday
+from tidemark.operators.series import lag_columns
 from tidemark.plans.incident_jobs import IncidentBuild
 
 CUTOFF = dt.date(2025, 6, 30)
@@ -129,6 +130,50 @@ def forecast_accuracy(scored: DataFrame) -> DataFrame:
         F.avg(F.col("actual").cast("double")).alias("positive_rate"))
 
 
+def monthly_thresholds(panel: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Per test month, canton and weekday: the 90th percentile of daily volume over all days before the month.
+
+    Equal volumes are counted first, and each count serves every later month.
+    Nine tenths of a rank step leave whole tenths, so ``tenths`` is exact.
+    """
+    volumes = panel.groupBy("canton_codigo", "dia_semana", F.trunc("fecha", "month").alias("month"), "n_emergencias").agg(
+        F.count(F.lit(1)).alias("days"))
+    start = F.greatest(F.add_months("month", 1), F.lit(first_month))
+    later = F.when(start <= F.lit(last_month), F.sequence(start, F.lit(last_month), F.expr("interval 1 month")))
+    return volumes.withColumn("test_month", F.explode(later)).groupBy("test_month", "canton_codigo", "dia_semana").agg(
+        F.round(F.percentile(F.col("n_emergencias").cast("double"), 0.9, F.col("days")) * 10).cast("long").alias("tenths"))
+
+
+def high_demand_backtest(panel: DataFrame, horizons=HORIZONS, min_history: int = 365) -> DataFrame:
+    """How well "as last week" predicts high demand, per month and horizon: the bar for a trained forecast.
+
+    A month is tested once ``min_history`` days lie before it, against
+    thresholds learned from those days alone. Horizons reach up to 7 days.
+    """
+    first_day, last_day = panel.agg(F.min("fecha"), F.max("fecha")).first()
+    enough = (first_day or dt.date.max - dt.timedelta(min_history + 31)) + dt.timedelta(min_history)
+    first_month = enough if enough.day == 1 else (enough.replace(day=1) + dt.timedelta(31)).replace(day=1)
+    thresholds = monthly_thresholds(panel, first_month, (last_day or first_month).replace(day=1))
+    week_ago = lag_columns("n_emergencias", "canton_codigo", "fecha", [7 - h for h in horizons], "_back_")
+    days = panel.select("canton_codigo", "fecha", F.trunc("fecha", "month").alias("test_month"),
+                        *[f"n_t_mas_{h}" for h in horizons], *week_ago).where(F.col("test_month") >= F.lit(first_month))
+    cases = days.select("canton_codigo", "test_month", F.explode(F.array(*[F.struct(
+        F.lit(h).alias("horizon_days"), iso_weekday(F.date_add("fecha", h)).alias("dia_semana"),
+        F.col(f"n_t_mas_{h}").alias("volume"), F.col(f"_back_{7 - h}").alias("week_before")) for h in horizons])).alias("case"))
+    cases = cases.select("canton_codigo", "test_month", "case.*").where("volume is not null")
+    judged = cases.join(thresholds, ["test_month", "canton_codigo", "dia_semana"], "left")
+    positive, predicted = (F.col(c) * 10 > F.col("tenths") for c in ("volume", "week_before"))
+    counts = judged.groupBy("test_month", "horizon_days").agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if(positive).alias("positives"), F.count_if(predicted).alias("predicted"),
+        F.count_if(positive & predicted).alias("hits"))
+    return counts.withColumns({"precision": F.try_divide(F.col("hits").cast("double"), "predicted"),
+                               "recall": F.try_divide(F.col("hits").cast("double"), "positives")})
+
+
+def high_demand_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return high_demand_backtest(IncidentBuild(spark, tables_dir).panel)
+
+
 def high_demand_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return high_demand_label(IncidentBuild(spark, tables_dir).panel)
 

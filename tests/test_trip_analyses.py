@@ -55,3 +55,29 @@ def test_every_key_of_the_fact_has_a_dimension_row(build):
     assert {r["table_name"]: r["failures"] for r in build.gold_tests().where("test_name = 'loaded_once'").collect()} == {"trip_records": 1}
     for name in ("dim_vendor", "dim_payment_type", "dim_rate_code"):
         assert build.store.read(name).count() > 0
+
+
+def test_wide_table_keeps_every_trip(build, fact):
+    wide = build.wide.toPandas().set_index("trip_key").sort_index()
+    own = fact.set_index("trip_key").sort_index()
+    assert wide.index.equals(own.index) and wide.columns.tolist() == tr.WIDE_COLUMNS[1:]
+    assert wide.groupby("source_period").total_amount.sum().equals(own.groupby("source_period").total_amount.sum())
+    assert (pd.to_datetime(wide.pickup_date) == own.pickup_datetime.dt.normalize()).all()
+    assert (pd.to_datetime(wide.dropoff_date) == own.dropoff_datetime.dt.normalize()).all()
+    assert (wide.pickup_is_weekend == (own.pickup_datetime.dt.dayofweek >= 5)).all()
+    zones = build.locations.toPandas().set_index("location_id")
+    for end in ("pickup", "dropoff"):
+        for column in ("borough", "zone_name", "is_airport"):
+            expected = own[f"{end}_location_id"].map(zones[column])
+            assert wide[f"{end}_{column}"].fillna("none").tolist() == expected.fillna("none").tolist()
+    names = build.codes.toPandas().set_index(["code_set", "code"])["name"]
+    for code_set, key in (("vendor", "vendor_id"), ("payment_type", "payment_type_id"), ("rate_code", "rate_code_id")):
+        assert wide[f"{code_set}_name"].tolist() == own[key].map(names[code_set]).tolist()
+    assert (wide.is_paid_trip == own.payment_type_id.isin([1, 2])).all()
+
+
+def test_attributes_neither_drop_nor_repeat_rows(spark):
+    trips = spark.createDataFrame([(1, 7), (2, 8), (3, None)], "trip int, zone int")
+    zones = spark.createDataFrame([(7, "b"), (7, "a"), (None, "c")], "id int, name string")
+    got = tr.with_attributes(trips, "zone", zones, "id", {"name": "zone_name"})
+    assert sorted((r["trip"], r["zone_name"]) for r in got.collect()) == [(1, "a"), (2, None), (3, None)]

@@ -128,6 +128,14 @@ class TripBuild:
             self._code_dims[code_set] = self._write(f"dim_{code_set}", tr.dim_trip_codes(tr.codes_of(self.codes, code_set)))
         return self._code_dims[code_set]
 
+    @cached_property
+    def wide(self) -> DataFrame:
+        """Every trip of the fact with its dimensions' names and flags, partitioned by month."""
+        wide = tr.wide_trips(self.fact, self.dates, self.hours, self.locations,
+                             *[self.code_dim(c) for c in ("vendor", "payment_type", "rate_code")])
+        self.store.replace_periods("trips_wide", wide, "source_period")
+        return self._stored("trips_wide", tr.WIDE_COLUMNS)
+
     # checks --------------------------------------------------------------------
     def silver_tests(self) -> DataFrame:
         s = self.silver
@@ -341,6 +349,10 @@ def trip_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.hour_profile(b.fact, b.hours)
 
 
+def trip_wide_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TripBuild(spark, tables_dir).wide
+
+
 def trip_zone_hour_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = TripBuild(spark, tables_dir)
     return tr.zone_hour_demand(b.fact, b.locations, b.hours)

@@ -338,3 +338,39 @@ def tip_share_by_payment(fact_df: DataFrame, codes: DataFrame) -> DataFrame:
     return agg.join(names, "payment_type_id", "left").select(
         "payment_type_id", "payment_type_name", "trips", "fares", "tips",
         F.when(F.col("fares") != 0, F.col("tips").cast("double") / F.col("fares").cast("double")).alias("tip_share"))
+
+
+WIDE_COLUMNS = [
+    "trip_key", "source_period", "pickup_datetime", "dropoff_datetime", "pickup_date", "pickup_day_name", "pickup_is_weekend",
+    "dropoff_date", "pickup_day_part", "pickup_is_rush_hour", "pickup_borough", "pickup_zone_name", "pickup_is_airport",
+    "dropoff_borough", "dropoff_zone_name", "dropoff_is_airport", "vendor_name", "payment_type_name", "is_paid_trip",
+    "rate_code_name", "is_airport_rate", "passenger_count", "trip_distance_miles", "trip_duration_minutes",
+    "fare_amount", "tip_amount", "total_amount",
+]
+
+
+def with_attributes(df: DataFrame, key: str, dimension: DataFrame, dimension_key: str, names: dict[str, str]) -> DataFrame:
+    """Add columns of ``dimension`` under new names; every row of ``df`` stays and none is repeated.
+
+    A key that the dimension lacks gives NULL. Where the dimension repeats a
+    key, its first row in column order counts.
+    """
+    first = dimension.groupBy(F.col(dimension_key).alias(key)).agg(F.min(F.struct(*names)).alias("_first"))
+    return df.join(first.select(key, *[F.col(f"_first.{c}").alias(name) for c, name in names.items()]), key, "left")
+
+
+def wide_trips(fact_df: DataFrame, dates: DataFrame, hours: DataFrame, locations: DataFrame, vendors: DataFrame,
+               payment_types: DataFrame, rate_codes: DataFrame) -> DataFrame:
+    """The trip star as one table: each trip with the names and flags of its dimensions."""
+    df = with_attributes(fact_df, "pickup_date_key", dates, "date_key", {
+        "full_date": "pickup_date", "day_name": "pickup_day_name", "is_weekend": "pickup_is_weekend"})
+    df = with_attributes(df, "dropoff_date_key", dates, "date_key", {"full_date": "dropoff_date"})
+    df = with_attributes(df, "pickup_hour_key", hours, "hour_key", {
+        "day_part": "pickup_day_part", "is_rush_hour": "pickup_is_rush_hour"})
+    for end in ("pickup", "dropoff"):
+        df = with_attributes(df, f"{end}_location_id", locations, "location_id", {
+            "borough": f"{end}_borough", "zone_name": f"{end}_zone_name", "is_airport": f"{end}_is_airport"})
+    df = with_attributes(df, "vendor_id", vendors, "code", {"name": "vendor_name"})
+    df = with_attributes(df, "payment_type_id", payment_types, "code", {"name": "payment_type_name", "is_paid_trip": "is_paid_trip"})
+    df = with_attributes(df, "rate_code_id", rate_codes, "code", {"name": "rate_code_name", "is_airport_rate": "is_airport_rate"})
+    return df.select(*WIDE_COLUMNS)

@@ -99,3 +99,24 @@ def test_key_tells_null_from_text(spark, catalogues):
                                         {"passenger_count": None}, {"passenger_count": 1}])
     keys = {r["trip_key"] for r in rows}
     assert len(keys) == 2  # a blank source and the default label standardise alike; NULL passengers do not
+
+
+def test_a_trip_moves_once_and_frequent_copies_are_counted_first(spark, catalogues):
+    """Rows cross one shuffle; copies that fill a task's share arrive as counts, whatever slot sizes are."""
+    codes, zones = catalogues
+    schema = DECLARED.simpleString()[7:-1] + ",_source_file string,_source_period date,_loaded_at timestamp,_ingestion_id string"
+    row = tuple(BASE[f.name] for f in DECLARED.fields) + ("stage/cab/cab_trips_2025-01.parquet", P, LOADED, "ing-1")
+    one = spark.createDataFrame([row], schema)
+    number = F.col("id").cast("double")
+    copies = one.crossJoin(spark.range(4000)).drop("id")
+    others = one.crossJoin(spark.range(500)).withColumn("fare_amount", number).drop("id")
+    older = others.withColumn("_loaded_at", F.lit(LOADED - dt.timedelta(days=3))).withColumn("_ingestion_id", F.lit("ing-0"))
+    next_month = others.withColumn("_source_period", F.lit(dt.date(2025, 2, 1)))
+    bronze = tr.bronze_view(copies.unionByName(others).unionByName(older).unionByName(next_month))
+    trips = tr.outcomes(bronze, codes, zones, slot_rows=1000)
+    text = trips._jdf.queryExecution().executedPlan().toString()
+    assert text.count("REPARTITION_BY_NUM") == 1 and text.count("Exchange hashpartitioning(vendor_id") == 1
+    found = {(str(r[0]), r[1]): r[2] for r in trips.groupBy("source_period", "rejection_reason").agg(F.sum("copies")).collect()}
+    # The fare of 15 is also the fare of the 4000 copies.
+    assert found == {("2025-01-01", None): 500, ("2025-01-01", "duplicate"): 4500, ("2025-02-01", "pickup_outside_file_period"): 500}
+    assert trips.where("copies > 100").count() >= 1

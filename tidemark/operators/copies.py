@@ -13,6 +13,23 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 16
 
+#: Share of the rows in which frequent rows are looked for, and how many of them are told apart.
+LOOKED_AT = 0.01
+MOST_FREQUENT = 10_000
+
+
+def split_frequent(df: DataFrame, copies: int) -> tuple[DataFrame, DataFrame]:
+    """(rows that occur about ``copies`` times or more, all other rows); each row is in exactly one.
+
+    Frequent rows are found in a sample. Which part a row falls in decides how it
+    is best moved, never what becomes of it.
+    """
+    row = F.xxhash64(*df.columns)
+    often = (df.sample(LOOKED_AT, seed=1).groupBy(row.alias("_row")).count().where(F.col("count") >= max(2, copies * LOOKED_AT))
+             .orderBy(F.desc("count"), "_row").limit(MOST_FREQUENT).select("_row").collect())
+    known = F.broadcast(df.sparkSession.createDataFrame(often, "_row long"))
+    return df.join(known, row == F.col("_row"), "left_semi"), df.join(known, row == F.col("_row"), "left_anti")
+
 
 def expand_copies(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """One output row per unit of ``count_col`` (rows with 0 vanish).

@@ -66,16 +66,20 @@ def record_taken(build, target: str, source: Versions, periods: Sequence[dt.date
         build.store.append(LEDGER, build.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1))
 
 
-def write_all(build, target: str, rows: DataFrame, source: str | None, cluster_by: Sequence[str] = ()) -> DataFrame:
+def write_all(build, target: str, rows: DataFrame, source: str | None, cluster_by: Sequence[str] = (),
+              gathered: bool = False) -> DataFrame:
     """Write a table that has taken nothing yet, with every month of its source."""
     versions = source_versions(build, source)
-    build.store.replace_periods(target, rows, "source_period", versions, cluster_by)
+    build.store.replace_periods(target, rows, "source_period", versions, cluster_by, gathered)
     record_taken(build, target, versions, sorted(versions))
     return build.store.read(target, rows.columns, rows.schema)
 
 
-def _refresh_rows(build, valid: str, rejected: str, classify, silver, quarantine) -> list[dt.date]:
-    """Refresh the tables of valid and rejected rows; returns the months of either."""
+def _refresh_rows(build, valid: str, rejected: str, classify, silver, quarantine, gathered: bool = False) -> list[dt.date]:
+    """Refresh the tables of valid and rejected rows; returns the months of either.
+
+    ``gathered`` tells that ``classify`` leaves the rows month by month.
+    """
     source = source_versions(build, None)
     due = {name: due_periods(build, name, source) for name in (valid, rejected)}
     periods = sorted({p for months in due.values() for p in months})
@@ -85,7 +89,8 @@ def _refresh_rows(build, valid: str, rejected: str, classify, silver, quarantine
                                    classify(build.bronze.where(F.col("_source_period").isin(periods))))
     for name, rows in ((valid, silver(classified, build.run_at)), (rejected, quarantine(classified, build.run_at))):
         if due[name]:
-            build.store.replace_periods(name, rows.where(F.col("source_period").isin(due[name])), "source_period", due[name])
+            build.store.replace_periods(name, rows.where(F.col("source_period").isin(due[name])), "source_period", due[name],
+                                        gathered=gathered and name == valid)
             record_taken(build, name, source, due[name])
     return periods
 
@@ -96,7 +101,7 @@ def _refresh_fact(build, fact: str, silver: str, columns: list[str], plans, clus
     periods = due_periods(build, fact, source)
     if periods:
         rows = build.store.read(silver, columns).where(F.col("source_period").isin(periods))
-        build.store.replace_periods(fact, plans.fact(rows, build.run_at), "source_period", periods, cluster_by)
+        build.store.replace_periods(fact, plans.fact(rows, build.run_at), "source_period", periods, cluster_by, gathered=True)
         record_taken(build, fact, source, periods)
     return periods
 
@@ -111,7 +116,7 @@ def refresh_incident_fact(build) -> list[dt.date]:
 
 def refresh_trip_rows(build) -> list[dt.date]:
     return _refresh_rows(build, "silver_trips", "rejected_trips",
-                         lambda rows: tr.outcomes(rows, build.codes, build.zones, build.limits), tr.silver, tr.quarantine)
+                         lambda rows: tr.outcomes(rows, build.codes, build.zones, build.limits), tr.silver, tr.quarantine, gathered=True)
 
 
 def refresh_trip_fact(build) -> list[dt.date]:

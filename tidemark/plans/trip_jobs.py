@@ -90,7 +90,7 @@ class TripBuild:
     def silver(self) -> DataFrame:
         if self.refreshed_periods is not None and self.store.exists("silver_trips"):
             return self._stored("silver_trips", tr.SILVER_COLUMNS)
-        return incremental.write_all(self, "silver_trips", tr.silver(self.outcomes, self.run_at), None)
+        return incremental.write_all(self, "silver_trips", tr.silver(self.outcomes, self.run_at), None, gathered=True)
 
     @cached_property
     def quarantine(self) -> DataFrame:

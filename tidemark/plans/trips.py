@@ -5,11 +5,12 @@ standardises every row (catalogue codes, rounded money, flags, durations),
 gives it a content key and names the first rule it breaks. The last rule,
 ``duplicate``, keeps the newest-loaded row of each (month, content key).
 
-De-duplication is written for skew: a group of identical rows may be a large
-share of the table. Identical rows are first collapsed into counts with a
-map-side partial aggregate, the newest load is chosen among the collapsed rows
-(one per load, not one per copy), and the rows are expanded back in bounded
-chunks. No task ever sorts or holds all copies of one key.
+De-duplication moves each trip once: copies of a trip meet in a slot, a share of
+one month of bounded size, where the newest load is chosen. Slots leave the rows
+month by month, so the tables built from them are written without moving them
+again. A group of identical rows may be a large share of the table: such rows
+are first collapsed into counts with a map-side partial aggregate, and they are
+expanded back in bounded chunks. No task ever sorts or holds all copies of one key.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from tidemark.functions.dates import date_key, day_name_es, iso_weekday, month_n
 from tidemark.functions.keys import content_key
 from tidemark.functions.numbers import flag_to_bool, null_outside, round2, to_money
 from tidemark.functions.text import base_name, default_if_blank
-from tidemark.operators.copies import expand_copies
+from tidemark.operators.copies import expand_copies, split_frequent
 from tidemark.operators.grid import day_spine, spine_between
 from tidemark.operators.lookup import conform_code
 from tidemark.operators.rules import first_failing
+from tidemark.operators.slots import SLOT_ROWS, into_slots
 
 SOURCE_COLUMNS = [
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
@@ -101,8 +103,8 @@ def codes_of(trip_codes: DataFrame, code_set: str) -> DataFrame:
 
 
 def standardise(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
-    """Conformed codes, rounded amounts and flags, the content key, the raw
-    duration and the reason from every rule except ``duplicate``."""
+    """Conformed codes, rounded amounts and flags, the duration and the reason
+    from every rule except ``duplicate``."""
     df = bronze
     df = conform_code(df, "VendorID", codes_of(trip_codes, "vendor"), "code", UNKNOWN_VENDOR, "vendor_id")
     df = conform_code(df, "RatecodeID", codes_of(trip_codes, "rate_code"), "code", UNKNOWN_RATE, "rate_code_id")
@@ -134,7 +136,7 @@ def standardise(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limi
         ("negative_amount", (F.col("_r_fare_amount") < 0) | (F.col("_r_total_amount") < 0)),
         ("amount_outlier", F.col("_r_total_amount") > limits.max_total),
     ])
-    std = df.select(
+    return df.select(
         "vendor_id", "pickup_datetime", "dropoff_datetime",
         to_money(F.round("_minutes", 2)).alias("trip_duration_minutes"),
         F.col("passenger_count_std").alias("passenger_count"),
@@ -147,27 +149,26 @@ def standardise(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limi
         F.col("_loaded_at").alias("bronze_loaded_at"),
         reason.alias("_base_reason"),
     )
-    return std.withColumn("trip_key", content_key(KEY_ATTRIBUTES))
 
 
-def outcomes(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
+def outcomes(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits: TripLimits = TripLimits(),
+             slot_rows: int = SLOT_ROWS) -> DataFrame:
     """Distinct trips with their first failing rule, ``duplicate`` included, and ``copies``, the bronze rows each stands for.
 
-    Rows with the same (month, key) are equal in every rule input, so a group
-    either fails an earlier rule as a whole or is valid; among valid rows the
-    newest load keeps one row and every other copy is a ``duplicate``. A valid
-    trip therefore stands for one row.
+    Rows with the same month and key attributes are equal in every rule input, so
+    a group either fails an earlier rule as a whole or is valid; among valid rows
+    the newest load keeps one row and every other copy is a ``duplicate``. A valid
+    trip therefore stands for one row. The trip key follows from the attributes
+    and is left to the tables built from here.
     """
-    std = standardise(bronze, trip_codes, zones, limits)
-    payload = [c for c in CLASSIFIED_COLUMNS if c not in (
-        "trip_key", "source_period", "bronze_loaded_at", "source_file", "rejection_reason")]
-    group_keys = ["source_period", "trip_key", "bronze_loaded_at", "source_file", "_base_reason"]
-    # The payload is determined by the content key, so grouping on it too
-    # changes no group and keeps the aggregate a hash aggregate that only counts.
-    collapsed = std.groupBy(*group_keys, *payload).agg(F.count(F.lit(1)).alias("_copies"))
-    newest_first = Window.partitionBy("source_period", "trip_key").orderBy(
+    frequent, rest = split_frequent(bronze, slot_rows // 10)
+    std = standardise(frequent, trip_codes, zones, limits)
+    counted = std.groupBy(*std.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    single = standardise(rest, trip_codes, zones, limits).withColumn("_copies", F.lit(1).cast("long"))
+    trips = into_slots(single.unionByName(counted), bronze, "_source_period", "source_period", KEY_ATTRIBUTES, slot_rows)
+    newest_first = Window.partitionBy("_hash", "_slot", "source_period", *KEY_ATTRIBUTES).orderBy(
         F.desc("bronze_loaded_at"), F.desc("source_file"), F.asc_nulls_first("_base_reason"))
-    ranked = collapsed.withColumn("_newest", F.row_number().over(newest_first) == 1)
+    ranked = trips.withColumn("_newest", F.row_number().over(newest_first) == 1)
     keeper = F.col("_newest") & F.col("_base_reason").isNull()
     kinds = F.array(
         F.struct(F.when(keeper, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("n"),
@@ -176,18 +177,22 @@ def outcomes(bronze: DataFrame, trip_codes: DataFrame, zones: DataFrame, limits:
                  F.coalesce(F.col("_base_reason"), F.lit("duplicate")).alias("reason")),
     )
     return ranked.select("*", F.explode(kinds).alias("_o")).select(
-        *[c for c in CLASSIFIED_COLUMNS if c != "rejection_reason"],
+        *[c for c in CLASSIFIED_COLUMNS if c not in ("trip_key", "rejection_reason")],
         F.col("_o.reason").alias("rejection_reason"), F.col("_o.n").alias("copies")).where(F.col("copies") > 0)
 
 
+def with_key(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("trip_key", content_key(KEY_ATTRIBUTES))
+
+
 def classified(trips: DataFrame) -> DataFrame:
     """One row per bronze row, from :func:`outcomes`."""
-    return expand_copies(trips, "copies").select(*CLASSIFIED_COLUMNS)
+    return expand_copies(with_key(trips), "copies").select(*CLASSIFIED_COLUMNS)
 
 
 def silver(trips: DataFrame, processed_at: dt.datetime) -> DataFrame:
     """The valid trips of :func:`outcomes`."""
-    return trips.where(F.col("rejection_reason").isNull()).withColumn(
+    return with_key(trips.where(F.col("rejection_reason").isNull())).withColumn(
         "silver_processed_at", F.lit(processed_at)).select(*SILVER_COLUMNS)
 
 

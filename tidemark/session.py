@@ -29,6 +29,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     # with wide standardising projections exceeds that and would then run
     # interpreted. Above the limit Spark runs the stage without fused code.
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+    # A trip takes some 20 bytes in Parquet and 300 in memory: tasks that sort
+    # what they read would go by way of disk with larger splits.
+    if not spark.sparkContext.getConf().contains("spark.sql.files.maxPartitionBytes"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32m")
     return spark
 
 

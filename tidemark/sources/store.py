@@ -13,12 +13,16 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Halves the size of hashed keys, which other codecs leave as they are.
+CODEC = "zstd"
+
 JOURNAL_SCHEMA = "place string, periods array<date>, done boolean"
 
 
@@ -51,7 +55,7 @@ class Store:
         return self.spark.createDataFrame([], schema)
 
     def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", CODEC)
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
         writer.parquet(self.path(name))
@@ -65,22 +69,24 @@ class Store:
         return self.read(name, df.columns)
 
     def replace_periods(self, name: str, df: DataFrame, period: str, periods: Iterable | None = None,
-                        cluster_by: Sequence[str] = ()) -> list:
+                        cluster_by: Sequence[str] = (), gathered: bool = False) -> list:
         """Replace each period present in ``df`` and each listed period whole.
 
         Listed periods without rows in ``df`` are emptied. ``cluster_by`` sorts
         rows within each written file, so Parquet row-group statistics let
         later filters on those columns (e.g. a date key) skip row groups.
+        ``gathered`` rows already lie period by period and are written where they are.
         Returns the periods written (the listed ones, or those present when
         none are listed).
         """
         listed = sorted(set(periods)) if periods is not None else None
         present = sorted(r[0] for r in df.select(period).distinct().collect())
         # Gathers each month in few files; adaptive execution splits large months.
-        df = df.hint("rebalance", period)
+        if not gathered:
+            df = df.hint("rebalance", period)
         if cluster_by:
             df = df.sortWithinPartitions(period, *cluster_by)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", CODEC)
          .partitionBy(period).parquet(self.path(name)))
         if not present:
             # A partitioned table without rows has no file that tells its columns.
@@ -97,14 +103,15 @@ class Store:
 
 
 def merge_files(store: Store, name: str, new_rows: DataFrame, file_col: str, period_col: str,
-                files: Sequence[str]) -> list:
+                files: Sequence[str], gathered: bool = False) -> list:
     """Replace the rows of ``files`` in table ``name`` by ``new_rows``.
 
     Rows of other files are kept. Only the months touched by these files are
     rewritten: their new content (kept rows plus new rows) is staged first, so
     a month is never read and overwritten by the same job. A journal tells which
     staged content is being moved in: if a run dies halfway, the next one first
-    completes that move, so no row of another file is lost.
+    completes that move, so no row of another file is lost. ``gathered`` tells that
+    the rows already lie period by period.
     """
     finish_interrupted(store, name, period_col)
     files = list(files)
@@ -122,7 +129,8 @@ def merge_files(store: Store, name: str, new_rows: DataFrame, file_col: str, per
     place = f"_staging/{name}-{uuid.uuid4().hex}"
     staged = store.stage(place, content)
     _note(store, name, place, periods, False)
-    written = store.replace_periods(name, staged, period_col, periods)
+    replace = partial(store.replace_periods, gathered=True) if gathered else store.replace_periods
+    written = replace(name, staged, period_col, periods)
     _note(store, name, place, periods, True)
     return written
 

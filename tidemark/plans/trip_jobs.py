@@ -104,7 +104,8 @@ class TripBuild:
         if self.store.exists("fact_trips"):
             incremental.refresh_trip_fact(self)
             return self._stored("fact_trips", tr.FACT_COLUMNS)
-        return incremental.write_all(self, "fact_trips", tr.fact(self.silver, self.run_at), "silver_trips", ["pickup_date_key"])
+        return incremental.write_all(self, "fact_trips", tr.fact(self.silver, self.run_at), "silver_trips", ["pickup_date_key"],
+                                     gathered=True)
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -133,7 +134,7 @@ class TripBuild:
         """Every trip of the fact with its dimensions' names and flags, partitioned by month."""
         wide = tr.wide_trips(self.fact, self.dates, self.hours, self.locations,
                              *[self.code_dim(c) for c in ("vendor", "payment_type", "rate_code")])
-        self.store.replace_periods("trips_wide", wide, "source_period")
+        self.store.replace_periods("trips_wide", wide, "source_period", gathered=True)
         return self._stored("trips_wide", tr.WIDE_COLUMNS)
 
     # checks --------------------------------------------------------------------

@@ -92,12 +92,15 @@ def outline(ngrams: np.ndarray) -> list[int]:
     return np.packbits(bits).view(np.int64).tolist()
 
 
-def most_shared(a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
-    """The most columns that two rows can share by their outlines: each bit only one of them has is a column the other lacks."""
-    def lacking(x: Column, y: Column) -> Column:
-        return sum((F.bit_count(F.get(x, F.lit(k)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(k))))) for k in range(OUTLINE_NUMBERS)), F.lit(0))
+def unmarked(size: Column, bitmap: Column) -> Column:
+    """Columns of a row beyond one for each bit of its outline."""
+    return size - sum((F.bit_count(F.get(bitmap, F.lit(k))) for k in range(OUTLINE_NUMBERS)), F.lit(0))
+
 
-    return F.least(size_a - lacking(a, b), size_b - lacking(b, a))
+def most_shared(a: Column, unmarked_a: Column, b: Column, unmarked_b: Column) -> Column:
+    """The most columns that two rows can share by their outlines: each bit only one of them has is a column the other lacks."""
+    common = sum((F.bit_count(F.get(a, F.lit(k)).bitwiseAND(F.get(b, F.lit(k)))) for k in range(OUTLINE_NUMBERS)), F.lit(0))
+    return common + F.least(unmarked_a, unmarked_b)
 
 
 def matrix_rows(docs: DataFrame, join: JaccardJoin, common: np.ndarray) -> DataFrame:
@@ -133,16 +136,16 @@ def blocked_pairs(cells: DataFrame, join: JaccardJoin) -> DataFrame:
     """Overlaps of rows ``a`` and ``b`` in different components, summed over the ``cells`` of the product.
 
     ``cells`` has a ``column``, its ``rows`` and ``main`` component, and a row
-    (``node``) with its ``component`` and, in wide columns, ``size`` and
-    ``outline``. Rows of the main component meet the others only. Each row of a
+    (``node``) with its ``component`` and, in wide columns, ``size``, ``outline``
+    and ``unmarked``. Rows of the main component meet the others only. Each row of a
     column has one block, which all the others visit.
     """
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
     homes = cells.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     visitors = cells.where("component <> main").select(
         "column", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), F.col("node").alias("visitor"),
-        F.col("component").alias("from"), F.col("size").alias("other_size"), F.col("outline").alias("other_outline")).alias("v")
-    shared = most_shared(F.col("outline"), F.col("size"), F.col("other_outline"), F.col("other_size"))
+        F.col("component").alias("from"), F.col("size").alias("other_size"), F.col("unmarked").alias("other_unmarked"), F.col("outline").alias("other_outline")).alias("v")
+    shared = most_shared(F.col("outline"), F.col("unmarked"), F.col("other_outline"), F.col("other_unmarked"))
     met = homes.alias("h").join(visitors, (F.col("h.column") == F.col("v.column")) & (F.col("h.block") == F.col("v.block"))
                                 & (F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("visitor")))
                                 & (F.col("size").isNull() | join.possible(shared, F.col("size"), F.col("other_size"))))
@@ -164,11 +167,11 @@ class NgramJoin:
 
     def _alike(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose ``overlap`` in the product leaves a chance and whose full sets are alike."""
-        rows = self.classes.select("set_id", "size", "outline")
+        rows = self.classes.select("set_id", "size", "outline", unmarked(F.col("size"), F.col("outline")).alias("unmarked"))
         a, b = (rows.select(*[F.col(c).alias(f"{c}_{side}") for c in rows.columns]) for side in "ab")
         size_a, size_b = F.col("size_a"), F.col("size_b")
         outside = F.greatest(self.join.rest(size_a), self.join.rest(size_b))
-        shared = F.least(F.col("overlap") + outside, most_shared(F.col("outline_a"), size_a, F.col("outline_b"), size_b))
+        shared = F.least(F.col("overlap") + outside, most_shared(F.col("outline_a"), F.col("unmarked_a"), F.col("outline_b"), F.col("unmarked_b")))
         likely = pairs.join(a, F.col("a") == F.col("set_id_a")).join(b, (F.col("b") == F.col("set_id_b")) & self.join.possible(shared, size_a, size_b))
         likely = self.scratch.keep(likely.select("a", "b"), f"likely_{name}")
         nodes = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
@@ -192,7 +195,7 @@ class NgramJoin:
         parts = placed.groupBy("column", "component").agg(F.count(F.lit(1)).alias("n"))
         apart = parts.groupBy("column").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
         apart = self.scratch.keep(placed.join(apart.where("parts > 1").drop("parts"), "column"), "apart")
-        outlines = self.classes.select("set_id", "size", "outline")
+        outlines = self.classes.select("set_id", "size", "outline", unmarked(F.col("size"), F.col("outline")).alias("unmarked"))
         apart = apart.join(outlines, (F.col("node") == F.col("set_id")) & (F.col("rows") > WIDE_COLUMN), "left").drop("set_id")
         more = self._alike(blocked_pairs(apart, self.join), "more")
         # A component stands for its links, as a star around its smallest node.

@@ -91,14 +91,14 @@ class TripFileLoader:
         rows = read_declared(self.spark, {n: files[n] for n in names}, DECLARED, VARIANTS, "_file_name")
         ids = self.spark.createDataFrame([(n, str(uuid.uuid4())) for n in names],
                                          "_file_name string, _ingestion_id string")
-        stamped = rows.join(ids, "_file_name").select(
+        stamped = rows.join(F.broadcast(ids), "_file_name").select(
             *SOURCE_COLUMNS,
             F.concat(F.lit(self.stage_prefix), F.col("_file_name")).alias("_source_file"),
             period_of_file("_file_name").alias("_source_period"),
             F.lit(self.run_at).alias("_loaded_at"), "_ingestion_id")
         stamped = stamped.select(*SOURCE_COLUMNS, *LINEAGE_COLUMNS)
         merge_files(self.store, RAW, stamped, "_source_file", "_source_period",
-                    [self.stage_prefix + n for n in names])
+                    [self.stage_prefix + n for n in names], gathered=True)
         audit = self.raw().where(F.col("_source_file").isin([self.stage_prefix + n for n in names])).groupBy(
             F.substring_index("_source_file", "/", -1).alias("source_file"),
             F.col("_source_period").alias("source_period"), F.col("_ingestion_id").alias("ingestion_id")).agg(

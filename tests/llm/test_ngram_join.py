@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tidemark.llm import ngram_join as nj
@@ -58,3 +59,19 @@ def test_repeated_rows_and_empty_tables(spark):
     rows = spark.createDataFrame([(3, "a b c d e f"), (3, "a b c d e f"), (2, "a b  c d e f"), (None, None)], schema)
     assert sorted(nj.NgramJoin(rows).rows().collect(), key=str) == sorted([(3, 2, 2), (3, 2, 2), (2, 2, 2), (None, 0, None)], key=str)
     assert nj.NgramJoin(spark.createDataFrame([], schema)).rows().count() == 0
+
+
+def test_outlines_bound_what_two_rows_share(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.llm.ngram_join import most_shared, outline, unmarked
+
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 63, 400).astype(np.uint64)
+    pairs = [(np.unique(rng.choice(pool, 150)), np.unique(rng.choice(pool, n))) for n in (5, 80, 300)]
+    rows = spark.createDataFrame([(outline(a), len(a), outline(b), len(b), len(np.intersect1d(a, b))) for a, b in pairs],
+                                 "a array<long>, n_a long, b array<long>, n_b long, shared long")
+    bound = most_shared(F.col("a"), unmarked(F.col("n_a"), F.col("a")), F.col("b"), unmarked(F.col("n_b"), F.col("b")))
+    for (a, b), row in zip(pairs, rows.select("shared", bound.alias("bound")).collect()):
+        bits_a, bits_b = ({int(x) % 1024 for x in side} for side in (a, b))
+        assert row["bound"] == min(len(a) - len(bits_a - bits_b), len(b) - len(bits_b - bits_a)) >= row["shared"]

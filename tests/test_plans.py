@@ -1,13 +1,16 @@
 """Physical plans: no Python evaluation, partial aggregation before shuffles, pruned period reads."""
 
 import datetime as dt
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import incidents as inc
 from tidemark.plans import trips as tr
 from tidemark.plans.incident_jobs import IncidentBuild
 from tidemark.plans.trip_jobs import TripBuild
+from tidemark.session import at_once
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -43,3 +46,19 @@ def test_period_reads_prune_partitions(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(source_period" in text and "2025-03-01" in text
     assert {r[0] for r in df.select("source_period").distinct().collect()} == {dt.date(2025, 3, 1)}
+
+
+def test_independent_steps_overlap_and_errors_wait_for_the_others(spark):
+    both, ended = threading.Barrier(2, timeout=30), []
+
+    def fails():
+        both.wait()
+        raise ValueError("made up for the test")
+
+    def counts():
+        both.wait()
+        ended.append(spark.range(5).count())
+
+    with pytest.raises(ValueError):
+        at_once(spark, fails, counts)
+    assert ended == [5]

@@ -33,7 +33,7 @@ from tidemark.llm.scratch import Scratch
 
 #: Bytes of the strings whose hashes are anchors.
 ANCHOR_BYTES = 32
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 17
 TASK_SEGMENTS = 1 << 18
 BUCKET_BYTES = 1 << 24
 BUCKET_SEGMENTS = 20_000

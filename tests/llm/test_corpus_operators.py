@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import textwrap
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,6 +200,21 @@ def test_repeated_strings_equal_brute_force(docs, nothing):
     assert repeated_strings.RepeatedStrings(nothing).rows().count() == 0
 
 
+def test_comparing_a_bucket_takes_little_memory():
+    """Random bytes stand for text."""
+    rng, rows = np.random.default_rng(1), []
+    for doc in range(repeated_strings.BUCKET_BYTES >> 17):
+        text, begin, length, anchor, digest = repeated_strings.cut_segments([rng.bytes(1 << 17)], 100)
+        rows.append([0, False, *(c.tobytes() for c in (text + doc, begin, length.astype(np.int32), anchor, digest))])
+    table = pa.table([pa.array(c) for c in zip(*rows)], repeated_strings.PACKED)
+    tracemalloc.start()
+    try:
+        assert repeated_strings.compare_segments(table).num_rows == 0
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_maximal_repeats_name_all_occurrences():
     shared = prose(20, 30).encode()
     bodies = [b"left one " + shared + b" end", b"other start " + shared + b" stop", shared]

@@ -35,11 +35,13 @@ from tidemark.llm.scratch import Scratch
 ANCHOR_BYTES = 32
 CHUNK_BYTES = 1 << 17
 TASK_SEGMENTS = 1 << 18
-BUCKET_BYTES = 1 << 24
+#: Text whose segments one worker compares at a time; that takes about three times as much memory.
+BUCKET_BYTES = 1 << 22
 BUCKET_SEGMENTS = 20_000
 UNKNOWN_DOC = (1 << 63) - 1
 
 PLACES = "doc long, place long, length int"
+PACKED = ["bucket", "removed", "doc", "place", "length", "anchor", "digest"]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -110,6 +112,29 @@ def joined_spans(doc: np.ndarray, place: np.ndarray, length: np.ndarray) -> tupl
     return doc[first], place[first], stop - place[first]
 
 
+def compare_segments(table: pa.Table) -> pa.Table:
+    """Spans of one bucket to remove (without ``anchor``), and its segments whose anchor has other segments too.
+
+    The rows of ``table`` hold packed columns of segments, or of spans already ``removed``.
+    """
+    parts = (table.filter(mask) for mask in (table.column("removed"), pa.compute.invert(table.column("removed"))))
+    gone, rest = ([b"".join(part.column(c).to_pylist()) for c in PACKED[2:]] for part in parts)
+    types = (np.int64, np.int64, np.int32, np.uint64, np.uint64)
+    doc, place, length, anchor, digest = (np.frombuffer(x, t) for x, t in zip(rest, types))
+    order, later = later_occurrences(digest, doc, place)
+    # One row per distinct segment, ordered by anchor; anchors on their own are done.
+    new = np.concatenate([[True], np.diff(digest[order]) != 0])[: len(order)]
+    single = order[new]
+    single = single[np.argsort(anchor[single], kind="stable")]
+    same = np.diff(anchor[single]) == 0
+    shared = single[np.concatenate([same, [False]])[: len(single)] | np.concatenate([[False], same])[: len(single)]]
+    later = order[later]
+    out = [np.concatenate([np.frombuffer(g, t), c[later], c[shared]]) for g, t, c in zip(gone, types, (doc, place, length))]
+    known = np.arange(len(out[0])) < len(out[0]) - len(shared)
+    anchor = np.concatenate([np.zeros(len(known) - len(shared), np.uint64), anchor[shared]]).view(np.int64)
+    return pa.table([*map(pa.array, out), pa.array(anchor, mask=known)], ["doc", "place", "length", "anchor"])
+
+
 @dataclass(frozen=True)
 class Segment:
     doc: int
@@ -180,11 +205,10 @@ class RepeatedStrings:
         min_bytes = self.min_bytes
         size = self.docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
         buckets = 1 + size // BUCKET_BYTES
-        names = ["bucket", "removed", "doc", "place", "length", "anchor", "digest"]
 
         def packed(bucket: int, removed: bool, columns: list[np.ndarray]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array([bucket], pa.int32()), pa.array([removed]), *[pa.array([c.tobytes()], pa.binary()) for c in columns]], names)
+                [pa.array([bucket], pa.int32()), pa.array([removed]), *[pa.array([c.tobytes()], pa.binary()) for c in columns]], PACKED)
 
         def dealt(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
             doc, place, length, anchor, digest = map(np.concatenate, zip(*parts))
@@ -220,26 +244,8 @@ class RepeatedStrings:
             if held:
                 yield from dealt(parts)
 
-        def compared(table: pa.Table) -> pa.Table:
-            gone, rest = ([b"".join(table.filter(mask).column(c).to_pylist()) for c in names[2:]]
-                          for mask in (table.column("removed"), pa.compute.invert(table.column("removed"))))
-            types = (np.int64, np.int64, np.int32, np.uint64, np.uint64)
-            doc, place, length, anchor, digest = (np.frombuffer(x, t) for x, t in zip(rest, types))
-            order, later = later_occurrences(digest, doc, place)
-            # One row per distinct segment, ordered by anchor; anchors on their own are done.
-            new = np.concatenate([[True], np.diff(digest[order]) != 0])[: len(order)]
-            single = order[new]
-            single = single[np.argsort(anchor[single], kind="stable")]
-            same = np.diff(anchor[single]) == 0
-            shared = single[np.concatenate([same, [False]])[: len(single)] | np.concatenate([[False], same])[: len(single)]]
-            later = order[later]
-            out = [np.concatenate([np.frombuffer(g, t), c[later], c[shared]]) for g, t, c in zip(gone, types, (doc, place, length))]
-            known = np.arange(len(out[0])) < len(out[0]) - len(shared)
-            anchor = np.concatenate([np.zeros(len(known) - len(shared), np.uint64), anchor[shared]]).view(np.int64)
-            return pa.table([*map(pa.array, out), pa.array(anchor, mask=known)], ["doc", "place", "length", "anchor"])
-
         packed_schema = "bucket int, removed boolean, doc binary, place binary, length binary, anchor binary, digest binary"
-        return self.texts.mapInArrow(segments, packed_schema).groupBy("bucket").applyInArrow(compared, f"{PLACES}, anchor long")
+        return self.texts.mapInArrow(segments, packed_schema).groupBy("bucket").applyInArrow(compare_segments, f"{PLACES}, anchor long")
 
     def _repeats_at_ends(self, shared: DataFrame) -> DataFrame:
         """Later occurrences of the maximal repeats among segments with one anchor."""

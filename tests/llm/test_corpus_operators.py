@@ -200,6 +200,14 @@ def test_repeated_strings_equal_brute_force(docs, nothing):
     assert repeated_strings.RepeatedStrings(nothing).rows().count() == 0
 
 
+def test_filtered_texts_are_cut_once(spark):
+    passage = " ".join(f"word{n}" for n in range(40))
+    docs = spark.createDataFrame([(1, passage), (2, f"then {passage}"), (3, passage)], "doc_id long, text string")
+    left = repeated_strings.RepeatedStrings(docs).documents().where(F.length(F.trim("text")) > 0)
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: passage, 2: "then "}
+
+
 def test_comparing_a_bucket_takes_little_memory():
     """Random bytes stand for text."""
     rng, rows = np.random.default_rng(1), []

@@ -308,6 +308,8 @@ class RepeatedStrings:
         def cut(bodies: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
             return pd.Series([b"".join(kept_parts(*row)).decode("utf-8", "ignore") for row in zip(bodies, starts, lengths)])
 
+        # Else a filter on the text would move below the cut and repeat it, in a second Python worker for each task.
+        cut = cut.asNondeterministic()
         row = F.struct(*[F.col(c) for c in self.docs.columns if c != "text"]).alias("row")
         joined = self._with_spans(self.docs.select(row, *self._keys(self.docs)))
         whole = F.col("body").cast("string")

@@ -105,3 +105,13 @@ def test_merge_files_keeps_other_files(spark):
     merge_files(store, "t", spark.createDataFrame([("x", a, 9)], schema), "f", "p", ["x"])
     got = sorted(tuple(r) for r in store.read("t", ["f", "p", "v"], spark.createDataFrame([], schema).schema).collect())
     assert got == [("x", a, 9), ("y", a, 2)]
+
+
+@pytest.mark.parametrize("looked_up", [ck.MOST_LOOKED_UP, 1])
+def test_repeated_values_with_few_and_many_of_them(spark, monkeypatch, looked_up):
+    monkeypatch.setattr(ck, "MOST_LOOKED_UP", looked_up)
+    keys = ["a", "a", "b", "c", "c", "c", "d", "d", None, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    assert {(r["k"], r["count"]) for r in ck.repeated_values(df, "k").collect()} == {("a", 2), ("c", 3), ("d", 2)}
+    assert ck.run_tests(df, [ck.unique("t", "k")]).first()["failures"] == 3
+    assert ck.run_tests(df.distinct(), [ck.unique("t", "k")]).first()["failures"] == 0

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 LOG = logging.getLogger(__name__)
 
+#: So many repeated hashes are looked up one by one; with more, a unique test groups all values.
+MOST_LOOKED_UP = 10_000
+
 RESULT_SCHEMA = "table_name string, test_name string, column_name string, severity string, failures bigint"
 
 
@@ -80,6 +83,20 @@ def _result_columns(t: Test, failures: Column) -> tuple[Column, ...]:
         "column_name"), F.lit(t.severity).alias("severity"), failures.cast("bigint").alias("failures")
 
 
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that occur more than once, with their ``count``.
+
+    Hashes are counted first, as they are shorter than most keys. Where few of
+    them repeat, only the rows that have them are grouped by their values.
+    """
+    known, hashed = df.where(F.col(column).isNotNull()).select(column), F.xxhash64(column)
+    repeated = known.groupBy(hashed.alias("_hash")).count().where("count > 1").select("_hash").limit(MOST_LOOKED_UP + 1).collect()
+    if len(repeated) <= MOST_LOOKED_UP:
+        hashes = df.sparkSession.createDataFrame(repeated, "_hash long")
+        known = known.join(F.broadcast(hashes), hashed == F.col("_hash"), "left_semi")
+    return known.groupBy(column).count().where("count > 1")
+
+
 def run_tests(df: DataFrame, tests: Sequence[Test]) -> DataFrame:
     """One result row per test over ``df``."""
     parts: list[DataFrame] = []
@@ -95,8 +112,7 @@ def run_tests(df: DataFrame, tests: Sequence[Test]) -> DataFrame:
         parts.append(stacked)
     for t in tests:
         if t.kind == "unique":
-            dupes = df.where(F.col(t.column).isNotNull()).groupBy(t.column).count().where("count > 1")
-            parts.append(dupes.agg(F.count(F.lit(1)).alias("failures")).select(*_result_columns(t, F.col("failures"))))
+            parts.append(repeated_values(df, t.column).agg(F.count(F.lit(1)).alias("failures")).select(*_result_columns(t, F.col("failures"))))
         elif t.kind == "relationships":
             keys = t.parent.select(F.col(t.parent_column).alias("_parent_key")).distinct()
             orphans = df.where(F.col(t.column).isNotNull()).join(
